@@ -18,16 +18,27 @@ from pickwise.sources.tables import overwrite, read_neighbor_lists, read_ratings
 
 LIVE_RECS_TABLE = "StreamRecs"
 
-_SCORER_CTES = f"""
-WITH h AS (SELECT * FROM rating_history WHERE score IS NOT NULL AND timestamp IS NOT NULL),
+_STORED_HISTORY = "SELECT userId, productId, score, timestamp FROM rating_history"
+_NEWEST_TRIGGER = "SELECT userId, productId AS trigger FROM r WHERE pos = 1"
+_STORED_RATED = "SELECT DISTINCT userId, productId FROM rating_history"
+
+
+def scorer_sql(history: str = _STORED_HISTORY, triggers: str = _NEWEST_TRIGGER, rated: str = _STORED_RATED) -> str:
+    """DuckDB CTEs of the scorer over the given history, trigger and rated-set queries.
+
+    Defines ``r`` (recent ratings), ``t`` (triggers), ``e`` (edges), ``c``
+    (candidates), ``ev`` (evidence) and ``s`` (scores).
+    """
+    return f"""
+WITH h AS (SELECT * FROM ({history}) WHERE score IS NOT NULL AND timestamp IS NOT NULL),
 r AS (
   SELECT userId, productId, score, timestamp,
          CAST(row_number() OVER (PARTITION BY userId ORDER BY timestamp DESC, productId, score DESC) AS INTEGER) AS pos
   FROM h QUALIFY pos <= 21
 ),
-t AS (SELECT userId, productId AS trigger FROM r WHERE pos = 1),
+t AS ({triggers}),
 e AS ({SIMILARITY_EDGES_SQL}),
-rated AS (SELECT DISTINCT userId, productId FROM rating_history),
+rated AS ({rated}),
 c AS (
   SELECT t.userId, e.neighborId AS productId, e.sim,
          CAST(row_number() OVER (PARTITION BY t.userId ORDER BY e.sim DESC, e.neighborId) AS INTEGER) AS rank
@@ -47,6 +58,9 @@ s AS (
 )
 """
 
+
+_SCORER_CTES = scorer_sql()
+
 # Reference SQL (DuckDB): each user's 21 newest ratings.
 RECENT_RATINGS_SQL = _SCORER_CTES + "SELECT userId, pos, productId, score, timestamp FROM r"
 
@@ -62,6 +76,26 @@ SELECT userId, CAST(row_number() OVER (PARTITION BY userId ORDER BY score DESC,
        productId, score FROM s
 """
 
+_EMPTY_RECS = "CAST([] AS STRUCT(productId BIGINT, score DOUBLE)[])"
+
+
+def nested_lists_sql(users: str) -> str:
+    """DuckDB tail after ``scorer_sql``: one ranked list per user of ``users``, empty when nothing scored."""
+    return f"""
+, ranked AS (
+  SELECT userId, productId, score,
+         row_number() OVER (PARTITION BY userId ORDER BY score DESC, productId) AS rk FROM s
+)
+SELECT u.userId,
+       coalesce(list({{'productId': ranked.productId, 'score': ranked.score}} ORDER BY ranked.rk)
+                FILTER (WHERE ranked.productId IS NOT NULL), {_EMPTY_RECS}) AS recs
+FROM ({users}) u LEFT JOIN ranked USING (userId) GROUP BY u.userId
+"""
+
+
+# Reference SQL (DuckDB): the rebuilt live table, one list per user with a scoreable rating.
+BACKFILL_STREAM_RECS_SQL = _SCORER_CTES + nested_lists_sql("SELECT DISTINCT userId FROM h")
+
 
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     history = read_ratings(spark, table_path(tables_dir, "rating_history"))

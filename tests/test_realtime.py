@@ -71,3 +71,12 @@ def test_exclusion_before_limit(spark):
                                           realtime.rated_pairs(history))
     got = sorted((r["rank"], r["productId"]) for r in cands.collect())
     assert len(got) == 20 and got[0] == (1, 105) and got[-1] == (20, 124)
+
+
+def test_backfill_matches_sql(spark, sf001):
+    got = rows(plan.backfill_stream_recs(spark, sf001), ["userId", "recs"])
+    def flat(nested):
+        return sorted((u, i, r[0], r[1]) for u, recs in nested for i, r in enumerate(recs))
+    expected = duck_rows(duck(sf001), plan.BACKFILL_STREAM_RECS_SQL)
+    assert sorted(u for u, _ in got) == sorted(u for u, _ in expected)
+    assert_same(flat(got), flat(expected))
