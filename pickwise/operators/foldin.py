@@ -6,27 +6,27 @@ vector is ``x = (V^T V + lambda * n * I)^-1 V^T s``: the user half-step of
 ALS with count-scaled regularisation, so a user can be refreshed without
 retraining the model.
 
-The sums ``V^T V``, ``V^T s`` and ``n`` are additive, so they are built
-map-side per partition first (a hot user costs one partial per partition)
-and then combined and solved per user after one shuffle.
+Ratings are shuffled once by user and each user is solved where their rows
+meet. A user with more than ``heavy_rows`` ratings is split into salted parts
+first: each part sums its ``V^T V``, ``V^T s`` and ``n`` (these are additive),
+and a second, small shuffle combines the parts and solves. So no task ever
+receives more than about ``heavy_rows`` rows of one user, however hot the
+user is.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 REG_PARAM = 0.01
+# Ratings of one user handled by one task at most before the user is split.
+HEAVY_ROWS = 200_000
 
-_PARTIAL_SCHEMA = T.StructType([
-    T.StructField("userId", T.LongType()),
-    T.StructField("gram", T.ArrayType(T.DoubleType())),
-    T.StructField("rhs", T.ArrayType(T.DoubleType())),
-    T.StructField("n", T.LongType()),
-])
 _RESULT_SCHEMA = T.StructType([
     T.StructField("userId", T.LongType()),
     T.StructField("features", T.ArrayType(T.DoubleType())),
@@ -47,20 +47,81 @@ def _to_list_array(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(matrix.ravel(), pa.float64()))
 
 
-def _partial_kernel(batches):
-    for batch in batches:
-        if batch.num_rows == 0:
-            continue
-        users = batch.column("userId").to_numpy(zero_copy_only=False)
-        scores = batch.column("score").to_numpy(zero_copy_only=False).astype(np.float64)
-        V = batch.column("features").flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-        V = V.reshape(len(users), -1)
-        outer = (V[:, :, None] * V[:, None, :]).reshape(len(users), -1)
-        keys, (gram, rhs), counts = _segment_sums(users, outer, V * scores[:, None])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(keys, pa.int64()), _to_list_array(gram), _to_list_array(rhs), pa.array(counts, pa.int64())],
-            schema=pa.schema([("userId", pa.int64()), ("gram", pa.list_(pa.float64())),
-                              ("rhs", pa.list_(pa.float64())), ("n", pa.int64())]))
+_LEVEL_SCHEMA = T.StructType([
+    T.StructField("userId", T.LongType()),
+    T.StructField("features", T.ArrayType(T.DoubleType())),
+    T.StructField("gram", T.ArrayType(T.DoubleType())),
+    T.StructField("rhs", T.ArrayType(T.DoubleType())),
+    T.StructField("n", T.LongType()),
+])
+
+
+def _solve_batch(keys, gram, rhs, n, reg_param):
+    dim = rhs.shape[1]
+    A = gram.reshape(len(keys), dim, dim) + reg_param * n[:, None, None] * np.eye(dim)[None]
+    try:
+        return np.linalg.solve(A, rhs[:, :, None])[:, :, 0]
+    except np.linalg.LinAlgError:
+        return np.stack([_solve(A[i], rhs[i]) for i in range(len(keys))])
+
+
+def _rows_kernel(reg_param: float):
+    """Sum each (user, salt) run of sorted rating rows; solve unsplit users, pass on parts."""
+    def emit(keys, salted, gram, rhs, n):
+        solved = ~salted
+        x = _solve_batch(keys[solved], gram[solved], rhs[solved], n[solved], reg_param) if solved.any() else None
+        dim = rhs.shape[1]
+        features = np.zeros((len(keys), dim))
+        if x is not None:
+            features[solved] = x
+        mask_f = pa.array(~solved)
+        mask_p = pa.array(solved)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(keys, pa.int64()),
+             pc.if_else(mask_f, pa.nulls(len(keys), pa.list_(pa.float64())), _to_list_array(features)),
+             pc.if_else(mask_p, pa.nulls(len(keys), pa.list_(pa.float64())), _to_list_array(gram)),
+             pc.if_else(mask_p, pa.nulls(len(keys), pa.list_(pa.float64())), _to_list_array(rhs)),
+             pa.array(n.astype(np.int64), pa.int64())],
+            schema=pa.schema([("userId", pa.int64()), ("features", pa.list_(pa.float64())),
+                              ("gram", pa.list_(pa.float64())), ("rhs", pa.list_(pa.float64())),
+                              ("n", pa.int64())]))
+
+    def run(batches):
+        pending = None
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            users = batch.column("userId").to_numpy(zero_copy_only=False)
+            salt = batch.column("salt").to_numpy(zero_copy_only=False)
+            salted = batch.column("salted").to_numpy(zero_copy_only=False).astype(bool)
+            scores = batch.column("score").to_numpy(zero_copy_only=False).astype(np.float64)
+            V = batch.column("features").flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+            V = V.reshape(len(users), -1)
+            outer = (V[:, :, None] * V[:, None, :]).reshape(len(users), -1)
+            ones = np.ones(len(users))
+            # Run key: user and salt together; rows arrive sorted by both.
+            run_key = np.stack([users, salt], axis=1)
+            starts = np.r_[0, np.flatnonzero(np.any(run_key[1:] != run_key[:-1], axis=1)) + 1]
+            keys = users[starts]
+            flags = salted[starts]
+            salts = salt[starts]
+            gram = np.add.reduceat(outer, starts, axis=0)
+            rhs = np.add.reduceat(V * scores[:, None], starts, axis=0)
+            n = np.add.reduceat(ones, starts)
+            if pending is not None:
+                if pending[0][0] == keys[0] and pending[1][0] == salts[0]:
+                    gram[0] += pending[3][0]
+                    rhs[0] += pending[4][0]
+                    n[0] += pending[5][0]
+                else:
+                    yield emit(pending[0], pending[2], pending[3], pending[4], pending[5])
+            # The last run may continue in the next batch: hold it back.
+            pending = (keys[-1:], salts[-1:], flags[-1:], gram[-1:], rhs[-1:], n[-1:])
+            if len(keys) > 1:
+                yield emit(keys[:-1], flags[:-1], gram[:-1], rhs[:-1], n[:-1])
+        if pending is not None:
+            yield emit(pending[0], pending[2], pending[3], pending[4], pending[5])
+    return run
 
 
 def _solve_kernel(reg_param: float):
@@ -106,11 +167,23 @@ def _solve(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return np.linalg.lstsq(a, b, rcond=None)[0]
 
 
-def fold_in(ratings: DataFrame, product_factors: DataFrame, reg_param: float = REG_PARAM) -> DataFrame:
+def fold_in(ratings: DataFrame, product_factors: DataFrame, reg_param: float = REG_PARAM,
+            heavy_rows: int = HEAVY_ROWS) -> DataFrame:
     """``userId, features``: each user's vector from their scored ratings of products with vectors."""
-    rows = (ratings.where(F.col("score").isNotNull()).select("userId", "productId", "score")
-            .join(product_factors.select(F.col("id").alias("productId"), "features"), "productId")
-            .select("userId", "score", "features"))
-    partials = rows.mapInArrow(_partial_kernel, _PARTIAL_SCHEMA)
-    arranged = partials.repartition("userId").sortWithinPartitions("userId")
-    return arranged.mapInArrow(_solve_kernel(reg_param), _RESULT_SCHEMA)
+    scored = ratings.where(F.col("score").isNotNull()).select("userId", "productId", "score")
+    parts = (scored.groupBy("userId").agg(F.count(F.lit(1)).alias("_n"))
+             .where(F.col("_n") > heavy_rows)
+             .select("userId", F.ceil(F.col("_n") / heavy_rows).cast("bigint").alias("_parts")))
+    rows = (scored.join(product_factors.select(F.col("id").alias("productId"), "features"), "productId")
+            .join(parts, "userId", "left")
+            .select("userId", "score", "features",
+                    F.col("_parts").isNotNull().alias("salted"),
+                    F.when(F.col("_parts").isNotNull(),
+                           F.pmod(F.xxhash64(F.spark_partition_id(), F.monotonically_increasing_id()),
+                                  F.col("_parts"))).otherwise(F.lit(0)).cast("bigint").alias("salt")))
+    arranged = rows.repartition("userId", "salt").sortWithinPartitions("userId", "salt")
+    level = arranged.mapInArrow(_rows_kernel(reg_param), _LEVEL_SCHEMA)
+    solved = level.where(F.col("features").isNotNull()).select("userId", "features")
+    split_parts = (level.where(F.col("features").isNull()).select("userId", "gram", "rhs", "n")
+                   .repartition("userId").sortWithinPartitions("userId"))
+    return solved.unionByName(split_parts.mapInArrow(_solve_kernel(reg_param), _RESULT_SCHEMA))

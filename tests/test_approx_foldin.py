@@ -76,7 +76,7 @@ def test_fold_in_hot_user_spans_many_partials(spark):
     rows_ += [(2, 5, 4.0, 0), (2, 5, 4.0, 0), (3, 99, 1.0, 0), (4, 7, None, 0)]
     ratings = spark.createDataFrame(rows_, schemas.RATING).repartition(6)
     factors = spark.createDataFrame(list(vectors.items()), schemas.FACTORS)
-    got = {r["userId"]: np.array(r["features"]) for r in foldin.fold_in(ratings, factors).collect()}
+    got = {r["userId"]: np.array(r["features"]) for r in foldin.fold_in(ratings, factors, heavy_rows=400).collect()}
     f32 = {p: np.array(v, dtype=np.float32).astype(float) for p, v in vectors.items()}
     expected = _direct_fold_in([(u, p, s) for u, p, s, _ in rows_], f32)
     assert set(got) == {1, 2}
