@@ -6,7 +6,6 @@ import os
 import random
 
 import pyarrow.parquet as pq
-import pytest
 from conftest import assert_same, duck, duck_rows, rows
 
 from pickwise.operators import neighbors
