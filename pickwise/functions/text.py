@@ -57,13 +57,6 @@ def any_field_has_space(parts: Column) -> Column:
     return F.exists(parts, lambda part: part.rlike(_SPACE))
 
 
-def drop_trailing_empty(parts: Column) -> Column:
-    """Drop empty trailing elements of a split, as Java's ``String.split`` does."""
-    last_kept = F.array_max(F.transform(
-        parts, lambda part, i: F.when(part != F.lit(""), i + 1).otherwise(F.lit(0))))
-    return F.slice(parts, 1, F.coalesce(last_kept, F.lit(0)))
-
-
 def between_markers(col: Column, marker: str) -> Column:
     """Text after the first ``marker`` and before a second one, if any."""
     return F.split_part(col, F.lit(marker), F.lit(2))

@@ -8,7 +8,8 @@ retraining the model.
 
 Ratings are shuffled once by user and each user is solved where their rows
 meet. A user with more than ``heavy_rows`` ratings is split into salted parts
-first: each part sums its ``V^T V``, ``V^T s`` and ``n`` (these are additive),
+first (by a hash of each rating, so a retried task rebuilds the same parts):
+each part sums its ``V^T V``, ``V^T s`` and ``n`` (these are additive),
 and a second, small shuffle combines the parts and solves. So no task ever
 receives more than about ``heavy_rows`` rows of one user, however hot the
 user is.
@@ -170,7 +171,7 @@ def _solve(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def fold_in(ratings: DataFrame, product_factors: DataFrame, reg_param: float = REG_PARAM,
             heavy_rows: int = HEAVY_ROWS) -> DataFrame:
     """``userId, features``: each user's vector from their scored ratings of products with vectors."""
-    scored = ratings.where(F.col("score").isNotNull()).select("userId", "productId", "score")
+    scored = ratings.where(F.col("score").isNotNull()).select("userId", "productId", "score", "timestamp")
     parts = (scored.groupBy("userId").agg(F.count(F.lit(1)).alias("_n"))
              .where(F.col("_n") > heavy_rows)
              .select("userId", F.ceil(F.col("_n") / heavy_rows).cast("bigint").alias("_parts")))
@@ -179,8 +180,8 @@ def fold_in(ratings: DataFrame, product_factors: DataFrame, reg_param: float = R
             .select("userId", "score", "features",
                     F.col("_parts").isNotNull().alias("salted"),
                     F.when(F.col("_parts").isNotNull(),
-                           F.pmod(F.xxhash64(F.spark_partition_id(), F.monotonically_increasing_id()),
-                                  F.col("_parts"))).otherwise(F.lit(0)).cast("bigint").alias("salt")))
+                           F.pmod(F.xxhash64("productId", "score", "timestamp"), F.col("_parts")))
+                    .otherwise(F.lit(0)).cast("bigint").alias("salt")))
     arranged = rows.repartition("userId", "salt").sortWithinPartitions("userId", "salt")
     level = arranged.mapInArrow(_rows_kernel(reg_param), _LEVEL_SCHEMA)
     solved = level.where(F.col("features").isNotNull()).select("userId", "features")
