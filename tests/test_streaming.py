@@ -103,3 +103,29 @@ def test_replayed_batch_changes_nothing(spark, sf0001, tmp_path):
     step(batch, 0)
     assert rows(live.read_live_lists(spark, out, None), ["userId", "recs"]) == first
     assert live.read_events(spark, out).count() == events
+
+
+def test_stateful_scorer_batches_restart_and_replays(spark, sf001, tmp_path):
+    from pickwise.streaming import user_state
+    stored = read_ratings(spark, f"{sf001}/rating_history.parquet")
+    lists = read_neighbor_lists(spark, f"{sf001}/neighbor_lists.parquet")
+    edge_table = neighbors.edges(lists)
+    previous = read_table(spark, f"{sf001}/live_recs.parquet", schemas.USER_RECS)
+    source = tmp_path / "log"
+    source.mkdir()
+    pieces = _split_log(sf001, str(source), 5, seed=3)
+    # The second piece arrives again at the end: every record in it is replayed.
+    pieces.append((str(source / "replayed.parquet"), pieces[1][1]))
+    out, checkpoint = str(tmp_path / "out"), str(tmp_path / "ck")
+    for path, part in pieces[:2]:
+        pq.write_table(part, path)
+    stream = common.file_log_stream(spark, str(source), max_files_per_trigger=1)
+    common.run_to_end(user_state.start_scoring(stream, stored, lists, edge_table, out, checkpoint,
+                                               available_now=True))
+    for path, part in pieces[2:]:
+        pq.write_table(part, path)
+    stream = common.file_log_stream(spark, str(source), max_files_per_trigger=2)
+    common.run_to_end(user_state.start_scoring(stream, stored, lists, edge_table, out, checkpoint,
+                                               available_now=True))
+    got = rows(live.read_live_lists(spark, out, previous), ["userId", "recs"])
+    assert_same(_flat(got), _flat(duck_rows(duck(sf001), live.STREAM_RECOMMENDATIONS_SQL)))
