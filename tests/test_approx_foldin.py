@@ -7,16 +7,17 @@ import pytest
 from conftest import assert_same, duck, duck_rows, rows
 
 from pickwise import schemas
-from pickwise.operators import foldin
+from pickwise.operators import approx, factors, foldin
 from pickwise.plans import factors as plan
 from pickwise.plans import ratings as rating_jobs
 from pickwise.plans import refresh
-from pickwise.sources.tables import read_ratings
+from pickwise.sources.tables import read_factors, read_ratings
 
 
 def test_approx_pairs_are_exact_pairs_with_high_recall(spark, sf001):
     exact = {(a, b): s for a, b, s in duck_rows(duck(sf001), plan.SIMILAR_PAIRS_SQL)}
-    got = rows(plan.approx_similar_products(spark, sf001))
+    items = read_factors(spark, f"{sf001}/product_factors.parquet")
+    got = rows(approx.lsh_cosine_pairs(items, 0.6, exact_below=0))
     keys = [(a, b) for a, b, _ in got]
     assert len(keys) == len(set(keys))
     for a, b, s in got:
@@ -24,9 +25,15 @@ def test_approx_pairs_are_exact_pairs_with_high_recall(spark, sf001):
     assert len(got) >= 0.9 * len(exact)
 
 
-def test_approx_top_k_recall_and_coverage(spark, sf001):
+@pytest.mark.parametrize("exact_below", [0, 10**9])
+def test_approx_top_k_recall_and_coverage(spark, sf001, exact_below):
     exact = duck_rows(duck(sf001), plan.USER_TOP_K_SQL)
-    got = rows(plan.approx_user_top_k(spark, sf001))
+    history = read_ratings(spark, f"{sf001}/rating_history.parquet")
+    users, products = factors.rated_vectors(history, read_factors(spark, f"{sf001}/user_factors.parquet"),
+                                            read_factors(spark, f"{sf001}/product_factors.parquet"))
+    # Half of the clusters probed, so the index really prunes on this small catalog.
+    got = rows(approx.ivf_top_k(users, products, 20, exact_below=exact_below, probe_share=0.5,
+                                min_probed_items=0))
     truth = {(u, p): s for u, _, p, s in exact}
     per_user = {}
     for u, rank, p, s in got:
