@@ -27,17 +27,17 @@ SELECT log_partition, log_offset, payload,
 FROM s
 """
 
-# Reference SQL (DuckDB): valid rating events, once per log record.
+# Oracle SQL (DuckDB): valid rating events, once per log record.
 PARSE_RATING_EVENTS_SQL = f"""
 SELECT log_partition, log_offset, userId, productId, score, timestamp FROM ({_PAYLOADS}) WHERE valid
 """
 
-# Reference SQL (DuckDB): rejected rating records; the reason code is not compared.
+# Oracle SQL (DuckDB): rejected rating records; the reason code is not compared.
 REJECTED_RATING_EVENTS_SQL = f"""
 SELECT log_partition, log_offset, payload FROM ({_PAYLOADS}) WHERE NOT valid
 """
 
-# Reference SQL (DuckDB): stored neighbour lists as edges, later duplicate entries winning.
+# Oracle SQL (DuckDB): stored neighbour lists as edges, later duplicate entries winning.
 SIMILARITY_EDGES_SQL = """
 WITH e AS (
   SELECT productId, unnest(recs) AS rec, generate_subscripts(recs, 1) AS pos FROM neighbor_lists
@@ -46,7 +46,7 @@ SELECT productId, rec.productId AS neighborId, arg_max(rec.score, pos) AS sim
 FROM e WHERE rec IS NOT NULL AND rec.productId IS NOT NULL GROUP BY ALL
 """
 
-# Reference SQL (DuckDB): valid entries of the cached recent lists.
+# Oracle SQL (DuckDB): valid entries of the cached recent lists.
 PARSE_RECENT_RATINGS_SQL = r"""
 WITH k AS (
   SELECT TRY_CAST(substr(list_key, 8) AS BIGINT) AS userId, items FROM recent_lists
@@ -65,7 +65,7 @@ WHERE regexp_matches(a, '^-?[0-9]+$') AND TRY_CAST(a AS BIGINT) IS NOT NULL
   AND regexp_matches(b, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$')
 """
 
-# Reference SQL (DuckDB): all stored neighbours of each valid rating event's product.
+# Oracle SQL (DuckDB): all stored neighbours of each valid rating event's product.
 EVENT_NEIGHBORS_SQL = f"""
 SELECT ev.log_partition, ev.log_offset, ev.userId, ev.productId, e.neighborId, e.sim
 FROM ({PARSE_RATING_EVENTS_SQL}) ev JOIN ({SIMILARITY_EDGES_SQL}) e USING (productId)

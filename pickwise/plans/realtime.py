@@ -61,16 +61,16 @@ s AS (
 
 _SCORER_CTES = scorer_sql()
 
-# Reference SQL (DuckDB): each user's 21 newest ratings.
+# Oracle SQL (DuckDB): each user's 21 newest ratings.
 RECENT_RATINGS_SQL = _SCORER_CTES + "SELECT userId, pos, productId, score, timestamp FROM r"
 
-# Reference SQL (DuckDB): candidates of each user's newest rating.
+# Oracle SQL (DuckDB): candidates of each user's newest rating.
 TOP_UNSEEN_NEIGHBORS_SQL = _SCORER_CTES + "SELECT userId, rank, productId, sim FROM c"
 
-# Reference SQL (DuckDB): evidence behind each candidate's score.
+# Oracle SQL (DuckDB): evidence behind each candidate's score.
 CANDIDATE_EVIDENCE_SQL = _SCORER_CTES + "SELECT userId, productId, weighted, up, down FROM ev"
 
-# Reference SQL (DuckDB): scored and ranked candidates for every user.
+# Oracle SQL (DuckDB): scored and ranked candidates for every user.
 SCORE_LATEST_RATINGS_SQL = _SCORER_CTES + """
 SELECT userId, CAST(row_number() OVER (PARTITION BY userId ORDER BY score DESC, productId) AS INTEGER) AS rank,
        productId, score FROM s
@@ -93,7 +93,7 @@ FROM ({users}) u LEFT JOIN ranked USING (userId) GROUP BY u.userId
 """
 
 
-# Reference SQL (DuckDB): the rebuilt live table, one list per user with a scoreable rating.
+# Oracle SQL (DuckDB): the rebuilt live table, one list per user with a scoreable rating.
 BACKFILL_STREAM_RECS_SQL = _SCORER_CTES + nested_lists_sql("SELECT DISTINCT userId FROM h")
 
 

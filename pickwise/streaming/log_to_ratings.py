@@ -31,7 +31,7 @@ MESSAGE_SCHEMA = T.StructType([
     T.StructField("payload", T.StringType()),
 ])
 
-# Reference SQL (DuckDB): rating messages forwarded from the log, once per record.
+# Oracle SQL (DuckDB): rating messages forwarded from the log, once per record.
 STREAM_LOG_TO_RATINGS_SQL = r"""
 WITH r AS (
   SELECT DISTINCT ON (log_partition, log_offset) log_partition, log_offset,

@@ -43,12 +43,12 @@ SELECT productId, score, timestamp FROM rating_history
 UNION ALL SELECT productId, score, timestamp FROM ({PARSE_RATING_EVENTS_SQL})
 """
 
-# Reference SQL (DuckDB): product statistics over stored ratings plus logged events.
+# Oracle SQL (DuckDB): product statistics over stored ratings plus logged events.
 STREAM_PRODUCT_STATS_SQL = f"""
 SELECT productId, count(*) AS count, avg(score) AS avg FROM ({_ALL_RATINGS}) GROUP BY productId
 """
 
-# Reference SQL (DuckDB): monthly counts (UTC) over stored ratings plus logged events.
+# Oracle SQL (DuckDB): monthly counts (UTC) over stored ratings plus logged events.
 STREAM_MONTHLY_RATING_COUNTS_SQL = f"""
 SELECT productId,
        CAST(year(to_timestamp(timestamp) AT TIME ZONE 'UTC') * 100
