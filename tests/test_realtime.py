@@ -80,3 +80,11 @@ def test_backfill_matches_sql(spark, sf001):
     expected = duck_rows(duck(sf001), plan.BACKFILL_STREAM_RECS_SQL)
     assert sorted(u for u, _ in got) == sorted(u for u, _ in expected)
     assert_same(flat(got), flat(expected))
+
+
+def test_twenty_first_rating_counts_and_twenty_second_does_not(spark):
+    # Made-up history: products 1..22 rated at times 1..22; product 22 is the trigger.
+    history = spark.createDataFrame([(9, p, 5.0 if p == 1 else 2.0, p) for p in range(1, 23)], schemas.RATING)
+    lists = spark.createDataFrame([(22, [(100, 0.8)]), (100, [(1, 0.9), (2, 0.9)])], schemas.NEIGHBOR_LIST)
+    (row,) = realtime.score_latest(history, neighbors.edges(lists)).collect()
+    assert row["productId"] == 100 and row["score"] == pytest.approx(0.9 * 2.0)
