@@ -129,3 +129,43 @@ def test_stateful_scorer_batches_restart_and_replays(spark, sf001, tmp_path):
                                                available_now=True))
     got = rows(live.read_live_lists(spark, out, previous), ["userId", "recs"])
     assert_same(_flat(got), _flat(duck_rows(duck(sf001), live.STREAM_RECOMMENDATIONS_SQL)))
+
+
+def _replay_source(sf_dir, tmp_path, seed):
+    """Log pieces in shuffled order plus one piece delivered twice."""
+    source = tmp_path / "log"
+    source.mkdir()
+    pieces = _split_log(sf_dir, str(source), 4, seed=seed)
+    pieces.append((str(source / "replayed.parquet"), pieces[0][1]))
+    return source, pieces
+
+
+def test_statistics_stream_restart_and_replay(spark, sf001, tmp_path):
+    source, pieces = _replay_source(sf001, tmp_path, seed=7)
+    out, checkpoint = str(tmp_path / "out"), str(tmp_path / "ck")
+    stats.write_base(read_ratings(spark, f"{sf001}/rating_history.parquet"), out)
+    for cut in (2, len(pieces)):
+        for path, part in pieces[:cut]:
+            if not os.path.exists(path):
+                pq.write_table(part, path)
+        stream = common.file_log_stream(spark, str(source), max_files_per_trigger=1)
+        common.run_to_end(stats.start_stats(stream, out, checkpoint, available_now=True))
+    assert_same(rows(stats.read_product_stats(spark, out), ["productId", "count", "avg"]),
+                duck_rows(duck(sf001), stats.STREAM_PRODUCT_STATS_SQL))
+    assert_same(rows(stats.read_monthly_counts(spark, out), ["productId", "yearmonth", "count"]),
+                duck_rows(duck(sf001), stats.STREAM_MONTHLY_RATING_COUNTS_SQL))
+
+
+def test_forwarding_restart_publishes_each_record_once(spark, sf001, tmp_path):
+    source, pieces = _replay_source(sf001, tmp_path, seed=9)
+    out, checkpoint = str(tmp_path / "out"), str(tmp_path / "ck")
+    for cut in (3, len(pieces)):
+        for path, part in pieces[:cut]:
+            if not os.path.exists(path):
+                pq.write_table(part, path)
+        stream = common.file_log_stream(spark, str(source), max_files_per_trigger=1)
+        common.run_to_end(log_to_ratings.start_forwarding(stream, out, checkpoint, available_now=True))
+    table = common.read_batches(spark, f"{out}/{log_to_ratings.MESSAGES}", log_to_ratings.MESSAGE_SCHEMA)
+    assert table.count() == table.dropDuplicates(["log_partition", "log_offset"]).count()
+    assert_same(rows(log_to_ratings.read_messages(spark, out)),
+                duck_rows(duck(sf001), log_to_ratings.STREAM_LOG_TO_RATINGS_SQL))
