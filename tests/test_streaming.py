@@ -69,10 +69,8 @@ def _split_log(sf_dir: str, folder: str, pieces: int, seed: int) -> list[str]:
     return paths
 
 
-def test_batches_order_and_restart_do_not_change_the_lists(spark, sf001, tmp_path):
+def test_upkeep_batches_order_and_restart_keep_each_event_once(spark, sf001, tmp_path):
     stored = read_ratings(spark, f"{sf001}/rating_history.parquet")
-    edge_table = neighbors.edges(read_neighbor_lists(spark, f"{sf001}/neighbor_lists.parquet"))
-    previous = read_table(spark, f"{sf001}/live_recs.parquet", schemas.USER_RECS)
     source = tmp_path / "log"
     source.mkdir()
     pieces = _split_log(sf001, str(source), 6, seed=11)
@@ -80,29 +78,29 @@ def test_batches_order_and_restart_do_not_change_the_lists(spark, sf001, tmp_pat
     for path, part in pieces[:3]:
         pq.write_table(part, path)
     stream = common.file_log_stream(spark, str(source), max_files_per_trigger=1)
-    common.run_to_end(live.start_live(stream, stored, edge_table, out, checkpoint, available_now=True))
+    common.run_to_end(live.start_upkeep(stream, out, checkpoint, available_now=True))
     for path, part in pieces[3:]:
         pq.write_table(part, path)
     stream = common.file_log_stream(spark, str(source), max_files_per_trigger=2)
-    common.run_to_end(live.start_live(stream, stored, edge_table, out, checkpoint, available_now=True))
-    got = rows(live.read_live_lists(spark, out, previous), ["userId", "recs"])
-    assert_same(_flat(got), _flat(duck_rows(duck(sf001), live.STREAM_RECOMMENDATIONS_SQL)))
+    common.run_to_end(live.start_upkeep(stream, out, checkpoint, available_now=True))
+    events = common.read_batches(spark, f"{out}/{live.EVENTS}", live.EVENT_SCHEMA)
+    assert events.count() == events.dropDuplicates(["log_partition", "log_offset"]).count()
+    got = rows(live.read_active_history(spark, out, stored), ["userId", "pos", "productId", "score", "timestamp"])
+    assert_same(got, duck_rows(duck(sf001), live.STREAM_USER_HISTORY_SQL))
 
 
 def test_replayed_batch_changes_nothing(spark, sf0001, tmp_path):
-    stored = read_ratings(spark, f"{sf0001}/rating_history.parquet")
-    edge_table = neighbors.edges(read_neighbor_lists(spark, f"{sf0001}/neighbor_lists.parquet"))
     log = read_table(spark, f"{sf0001}/app_log.parquet", schemas.LOG_RECORD)
     from pickwise.sources.logs import once_per_record, rating_records
     batch = once_per_record(rating_records(log))
     out = str(tmp_path / "out")
-    step = live.live_batch(spark, stored, edge_table, out)
+    step = live.upkeep_batch(out)
     step(batch, 0)
-    first = rows(live.read_live_lists(spark, out, None), ["userId", "recs"])
-    events = live.read_events(spark, out).count()
+    events = rows(live.read_events(spark, out))
+    rejects = common.read_batches(spark, f"{out}/{live.REJECTS}", live.REJECT_SCHEMA).count()
     step(batch, 0)
-    assert rows(live.read_live_lists(spark, out, None), ["userId", "recs"]) == first
-    assert live.read_events(spark, out).count() == events
+    assert rows(live.read_events(spark, out)) == events
+    assert common.read_batches(spark, f"{out}/{live.REJECTS}", live.REJECT_SCHEMA).count() == rejects
 
 
 def test_stateful_scorer_batches_restart_and_replays(spark, sf001, tmp_path):
