@@ -45,4 +45,5 @@ def explode_recs(df: DataFrame, key: str, recs: str = "recs") -> DataFrame:
 
 
 def empty_recs() -> Column:
+    """An empty ``array<struct<productId, score>>`` literal."""
     return F.array().cast("array<struct<productId:bigint,score:double>>")

@@ -73,6 +73,7 @@ FROM ({PARSE_RATING_EVENTS_SQL}) ev JOIN ({SIMILARITY_EDGES_SQL}) e USING (produ
 
 
 def read_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored application log with its declared schema."""
     return read_table(spark, table_path(tables_dir, "app_log"), schemas.LOG_RECORD)
 
 

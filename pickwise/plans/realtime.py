@@ -111,11 +111,13 @@ def run_backfill(history: DataFrame, edge_table: DataFrame, out: str) -> str:
 
 
 def recent_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's 21 newest stored ratings, newest first."""
     history, _ = _inputs(spark, tables_dir)
     return realtime.recent_ratings(history)
 
 
 def top_unseen_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 most similar never-rated neighbours of each user's newest rated product."""
     history, edge_table = _inputs(spark, tables_dir)
     recent = realtime.recent_ratings(history)
     return realtime.top_unseen_neighbors(realtime.latest_triggers(recent), edge_table,
@@ -123,6 +125,7 @@ def top_unseen_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def candidate_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean weighted rating and liked/disliked counts behind each candidate's score."""
     history, edge_table = _inputs(spark, tables_dir)
     recent = realtime.recent_ratings(history)
     candidates = realtime.top_unseen_neighbors(realtime.latest_triggers(recent), edge_table,
@@ -131,6 +134,7 @@ def candidate_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_latest_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranked scored candidates for every user, triggered by their newest stored rating."""
     history, edge_table = _inputs(spark, tables_dir)
     return realtime.score_latest(history, edge_table)
 

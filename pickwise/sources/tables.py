@@ -18,6 +18,7 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """A Parquet table, with a declared schema when one is given."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
@@ -35,6 +36,7 @@ def read_factors(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_neighbor_lists(spark: SparkSession, path: str) -> DataFrame:
+    """Stored similar-product lists: ``productId, recs``."""
     return read_table(spark, path, schemas.NEIGHBOR_LIST)
 
 

@@ -62,6 +62,7 @@ def forward_batch(out_dir: str, kafka: dict[str, str] | None = None):
 
 def start_forwarding(log_stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = False,
                      replay_horizon: str | None = None, kafka: dict[str, str] | None = None):
+    """Start the forwarding query: rating records once each, published per micro-batch."""
     records = common.once_per_record(rating_records(log_stream), replay_horizon)
     return common.start(records, forward_batch(out_dir, kafka), checkpoint, available_now=available_now)
 
