@@ -6,6 +6,7 @@ import os
 import random
 
 import pyarrow.parquet as pq
+import pytest
 from conftest import assert_same, duck, duck_rows, rows
 
 from pickwise.operators import neighbors
@@ -167,3 +168,36 @@ def test_forwarding_restart_publishes_each_record_once(spark, sf001, tmp_path):
     assert table.count() == table.dropDuplicates(["log_partition", "log_offset"]).count()
     assert_same(rows(log_to_ratings.read_messages(spark, out)),
                 duck_rows(duck(sf001), log_to_ratings.STREAM_LOG_TO_RATINGS_SQL))
+
+
+@pytest.mark.parametrize("as_processed", [False, True])
+def test_worked_example_through_the_stream(spark, tmp_path, as_processed):
+    import datetime
+    import math
+
+    from pickwise.streaming import user_state
+    sims = [(1, 2, 0.9), (1, 3, 0.8), (1, 4, 0.7), (1, 5, 0.65), (2, 10, 0.9), (2, 11, 0.7), (2, 12, 0.8),
+            (2, 13, 0.75), (3, 10, 0.6)]
+    lists = {}
+    for a, b, s in sims:
+        lists.setdefault(a, []).append((b, s))
+        lists.setdefault(b, []).append((a, s))
+    neighbor_lists = spark.createDataFrame(sorted(lists.items()), schemas.NEIGHBOR_LIST)
+    stored = spark.createDataFrame([(7, p, s, t) for t, (p, s) in enumerate(
+        [(4, 1.0), (13, 4.5), (12, 2.0), (11, 3.0), (10, 5.0)], start=100)], schemas.RATING)
+    # Made-up log record: user 7 rates product 1 with 4.0.
+    source = tmp_path / "log"
+    log = spark.createDataFrame([(0, 1, datetime.datetime(2019, 12, 1), "INFO PRODUCT_RATING_PREFIX:7|1|4.0|200")],
+                                schemas.LOG_RECORD)
+    log.coalesce(1).write.parquet(str(source))
+    out = str(tmp_path / "out")
+    stream = common.file_log_stream(spark, str(source))
+    common.run_to_end(user_state.start_scoring(stream, stored, neighbor_lists, neighbors.edges(neighbor_lists), out,
+                                               str(tmp_path / "ck"), available_now=True, as_processed=as_processed))
+    (row,) = live.read_live_lists(spark, out, None).collect()
+    got = [(e["productId"], e["score"]) for e in row["recs"]]
+    if as_processed:
+        assert [p for p, _ in got] == [2] and got[0][1] == pytest.approx((3.375 + 1.6 + 2.1 + 4.5) / 4)
+    else:
+        assert [p for p, _ in got] == [2, 3, 5]
+        assert got[0][1] == pytest.approx(3.035 + math.log10(3) - math.log10(2))
