@@ -23,6 +23,30 @@ def rank_within(df: DataFrame, keys: list[str], order: list[Column], limit: int
     return ranked
 
 
+def rank_in_sorted_groups(df: DataFrame, group: str, order: list[Column], name: str = "rank") -> DataFrame:
+    """Add a 1-based position within each ``group``, with rows globally sorted by ``order``.
+
+    ``order`` must start with ``group``. Instead of one window task per group,
+    the rows are range-partitioned and sorted across all tasks; a small table
+    of row counts per (partition, group) gives each partition its offset within
+    the group. A group holding most of the rows is therefore ranked by many
+    tasks, and the result stays in ``order`` for storage.
+    """
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    tagged = ordered.select("*", F.spark_partition_id().alias("_part"),
+                            F.monotonically_increasing_id().alias("_seq"))
+    spans = (tagged.groupBy("_part", group)
+             .agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n")))
+    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition and group it touches: about partitions + groups rows.
+    offsets = spans.select(F.col("_part").alias("_p"), F.col(group).alias("_g"), "_first",
+                           F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    joined = tagged.join(F.broadcast(offsets),
+                         (tagged["_part"] == offsets["_p"]) & tagged[group].eqNullSafe(offsets["_g"]))
+    position = (F.col("_before") + F.col("_seq") - F.col("_first") + 1).cast("int")
+    return joined.select(*df.columns, position.alias(name))
+
+
 def nest_ranked(df: DataFrame, key: str, rank: str = "rank", item: str = "productId",
                 score: str = "score", out: str = "recs") -> DataFrame:
     """One row per ``key`` with its items as ``recs``, ordered by ``rank``."""
