@@ -201,3 +201,27 @@ def test_worked_example_through_the_stream(spark, tmp_path, as_processed):
     else:
         assert [p for p, _ in got] == [2, 3, 5]
         assert got[0][1] == pytest.approx(3.035 + math.log10(3) - math.log10(2))
+
+
+def test_compaction_keeps_the_live_table(spark, sf001, tmp_path):
+    from pickwise.streaming import user_state
+    stored = read_ratings(spark, f"{sf001}/rating_history.parquet")
+    lists = read_neighbor_lists(spark, f"{sf001}/neighbor_lists.parquet")
+    previous = read_table(spark, f"{sf001}/live_recs.parquet", schemas.USER_RECS)
+    source = tmp_path / "log"
+    source.mkdir()
+    pieces = _split_log(sf001, str(source), 4, seed=5)
+    out, checkpoint = str(tmp_path / "out"), str(tmp_path / "ck")
+    for cut in (2, 4):
+        for path, part in pieces[:cut]:
+            if not os.path.exists(path):
+                pq.write_table(part, path)
+        stream = common.file_log_stream(spark, str(source), max_files_per_trigger=1)
+        common.run_to_end(user_state.start_scoring(stream, stored, lists, neighbors.edges(lists), out, checkpoint,
+                                                   available_now=True))
+        if cut == 2:
+            live.compact_live_lists(spark, out, previous)
+    got = rows(live.read_live_lists(spark, out, previous), ["userId", "recs"])
+    assert_same(_flat(got), _flat(duck_rows(duck(sf001), live.STREAM_RECOMMENDATIONS_SQL)))
+    live.compact_live_lists(spark, out, previous)
+    assert rows(live.read_live_lists(spark, out, previous), ["userId", "recs"]) == got
