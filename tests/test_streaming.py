@@ -86,7 +86,13 @@ def test_upkeep_batches_order_and_restart_keep_each_event_once(spark, sf001, tmp
     common.run_to_end(live.start_upkeep(stream, out, checkpoint, available_now=True))
     events = common.read_batches(spark, f"{out}/{live.EVENTS}", live.EVENT_SCHEMA)
     assert events.count() == events.dropDuplicates(["log_partition", "log_offset"]).count()
-    got = rows(live.read_active_history(spark, out, stored), ["userId", "pos", "productId", "score", "timestamp"])
+    assert events.dropDuplicates(["log_partition", "log_offset"]).count() == duck(sf001).execute(
+        f"SELECT count(*) FROM ({live.PARSE_RATING_EVENTS_SQL})").fetchone()[0]
+    # The recent-ratings state query, fed in a different batching, gives the active users' history.
+    from pickwise.streaming import user_state
+    stream = common.file_log_stream(spark, str(source), max_files_per_trigger=3)
+    common.run_to_end(user_state.start_history(stream, stored, out, str(tmp_path / "ck-history"), available_now=True))
+    got = rows(live.read_active_history(spark, out), ["userId", "pos", "productId", "score", "timestamp"])
     assert_same(got, duck_rows(duck(sf001), live.STREAM_USER_HISTORY_SQL))
 
 
