@@ -98,7 +98,6 @@ def _rows_kernel(reg_param: float):
             scores = batch.column("score").to_numpy(zero_copy_only=False).astype(np.float64)
             V = batch.column("features").flatten().to_numpy(zero_copy_only=False).astype(np.float64)
             V = V.reshape(len(users), -1)
-            outer = (V[:, :, None] * V[:, None, :]).reshape(len(users), -1)
             ones = np.ones(len(users))
             # Run key: user and salt together; rows arrive sorted by both.
             run_key = np.stack([users, salt], axis=1)
@@ -106,7 +105,9 @@ def _rows_kernel(reg_param: float):
             keys = users[starts]
             flags = salted[starts]
             salts = salt[starts]
-            gram = np.add.reduceat(outer, starts, axis=0)
+            # One k x k product per run keeps memory at one batch of rows, whatever k is.
+            ends = np.r_[starts[1:], len(users)]
+            gram = np.stack([(V[a:b].T @ V[a:b]).ravel() for a, b in zip(starts, ends)])
             rhs = np.add.reduceat(V * scores[:, None], starts, axis=0)
             n = np.add.reduceat(ones, starts)
             if pending is not None:
