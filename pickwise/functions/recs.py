@@ -32,7 +32,10 @@ def rank_in_sorted_groups(df: DataFrame, group: str, order: list[Column], name:
     the group. A group holding most of the rows is therefore ranked by many
     tasks, and the result stays in ``order`` for storage.
     """
-    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    # An explicit partition count keeps adaptive execution from coalescing this
+    # shuffle differently for its two readers, which would shift partition ids.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     tagged = ordered.select("*", F.spark_partition_id().alias("_part"),
                             F.monotonically_increasing_id().alias("_seq"))
     spans = (tagged.groupBy("_part", group)
