@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pickwise.session import checkpoint_root
+
 
 def rank_within(df: DataFrame, keys: list[str], order: list[Column], limit: int | None = None,
                 name: str = "rank") -> DataFrame:
@@ -32,10 +34,11 @@ def rank_in_sorted_groups(df: DataFrame, group: str, order: list[Column], name:
     the group. A group holding most of the rows is therefore ranked by many
     tasks, and the result stays in ``order`` for storage.
     """
-    # An explicit partition count keeps adaptive execution from coalescing this
-    # shuffle differently for its two readers, which would shift partition ids.
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    # The sorted rows are checkpointed, so both readers below see the very same
+    # partitions (whatever adaptive execution made of the shuffle) and the
+    # lineage back to the input is cut.
+    checkpoint_root(df.sparkSession)
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint(eager=True)
     tagged = ordered.select("*", F.spark_partition_id().alias("_part"),
                             F.monotonically_increasing_id().alias("_seq"))
     spans = (tagged.groupBy("_part", group)
