@@ -11,8 +11,9 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pickwise.operators import neighbors, realtime
+from pickwise.operators import neighbors, realtime, stats
 from pickwise.plans.events import SIMILARITY_EDGES_SQL
+from pickwise.plans.statistics import MONTHLY_RATING_COUNTS_SQL
 from pickwise.session import build_session, scratch_path
 from pickwise.sources.tables import overwrite, read_neighbor_lists, read_ratings, table_path
 
@@ -97,6 +98,27 @@ FROM ({users}) u LEFT JOIN ranked USING (userId) GROUP BY u.userId
 BACKFILL_STREAM_RECS_SQL = _SCORER_CTES + nested_lists_sql("SELECT DISTINCT userId FROM h")
 
 
+# Oracle SQL (DuckDB): the rebuilt live table with empty lists filled from the
+# newest month's 20 most rated products the user has not rated.
+COLD_START_FALLBACK_SQL = f"""
+WITH b AS ({BACKFILL_STREAM_RECS_SQL}),
+counts AS (SELECT * FROM ({MONTHLY_RATING_COUNTS_SQL}) WHERE yearmonth IS NOT NULL),
+pop AS (
+  SELECT productId, count, row_number() OVER (ORDER BY count DESC, productId) AS rk
+  FROM counts WHERE yearmonth = (SELECT max(yearmonth) FROM counts) QUALIFY rk <= 20),
+rated AS (SELECT DISTINCT userId, productId FROM rating_history),
+fill AS (
+  SELECT b.userId, list({{'productId': p.productId, 'score': CAST(p.count AS DOUBLE)}} ORDER BY p.rk) AS recs
+  FROM b, pop p
+  WHERE len(b.recs) = 0
+    AND NOT EXISTS (SELECT 1 FROM rated r WHERE r.userId = b.userId AND r.productId = p.productId)
+  GROUP BY b.userId)
+SELECT b.userId,
+       CASE WHEN len(b.recs) > 0 THEN b.recs ELSE coalesce(f.recs, {_EMPTY_RECS}) END AS recs,
+       CASE WHEN len(b.recs) > 0 THEN 'scored' ELSE 'popular' END AS source
+FROM b LEFT JOIN fill f USING (userId)
+"""
+
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     history = read_ratings(spark, table_path(tables_dir, "rating_history"))
     edge_table = neighbors.edges(read_neighbor_lists(spark, table_path(tables_dir, "neighbor_lists")))
@@ -146,6 +168,21 @@ def backfill_stream_recs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(run_backfill(history, edge_table, out))
 
 
+def cold_start_fallback(spark: SparkSession, tables_dir: str, count: int = 20) -> DataFrame:
+    """Rebuilt live lists where every empty list is filled from recent popularity.
+
+    A user whose newest rating yields no scored candidate gets the ``count``
+    most rated products of the newest month instead, minus what the user has
+    rated, so the live service has something to show every user.
+    """
+    history, edge_table = _inputs(spark, tables_dir)
+    lists = spark.read.parquet(run_backfill(history, edge_table,
+                                            table_path(scratch_path(spark, "fallback"), LIVE_RECS_TABLE)))
+    # At most ``count`` rows: the fallback list is small by definition.
+    top = stats.newest_month_top(stats.monthly_rating_counts(history), count).collect()
+    popular = [(r["productId"], float(r["count"])) for r in top]
+    return realtime.fill_empty_lists(lists, history, popular)
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Real-time scorer in batch")
     sub = parser.add_subparsers(dest="command", required=True)

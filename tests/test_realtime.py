@@ -88,3 +88,33 @@ def test_twenty_first_rating_counts_and_twenty_second_does_not(spark):
     lists = spark.createDataFrame([(22, [(100, 0.8)]), (100, [(1, 0.9), (2, 0.9)])], schemas.NEIGHBOR_LIST)
     (row,) = realtime.score_latest(history, neighbors.edges(lists)).collect()
     assert row["productId"] == 100 and row["score"] == pytest.approx(0.9 * 2.0)
+
+
+def test_cold_start_fallback_matches_sql(spark, sf001):
+    got = rows(plan.cold_start_fallback(spark, sf001), ["userId", "recs", "source"])
+    assert_same(got, duck_rows(duck(sf001), plan.COLD_START_FALLBACK_SQL))
+
+
+def test_fill_empty_lists_by_hand(spark):
+    lists = spark.createDataFrame(
+        [(1, [(7, 4.5)]), (2, []), (3, [])],
+        "userId bigint, recs array<struct<productId:bigint,score:double>>")
+    # User 2 rated popular product 20 (null score still counts as rated); user 3 rated none of them.
+    history = spark.createDataFrame([(2, 20, None, 5), (2, 99, 3.0, 6), (3, 99, 1.0, 7), (1, 10, 2.0, 8)],
+                                    schemas.RATING)
+    popular = [(10, 9.0), (20, 5.0), (30, 5.0)]
+    got = {r["userId"]: ([tuple(x) for x in r["recs"]], r["source"])
+           for r in realtime.fill_empty_lists(lists, history, popular).collect()}
+    assert got == {1: ([(7, 4.5)], "scored"),
+                   2: ([(10, 9.0), (30, 5.0)], "popular"),
+                   3: ([(10, 9.0), (20, 5.0), (30, 5.0)], "popular")}
+    none = {r["userId"]: list(r["recs"]) for r in realtime.fill_empty_lists(lists, history, []).collect()}
+    assert none == {1: [(7, 4.5)], 2: [], 3: []}
+
+
+def test_newest_month_top_breaks_ties_by_product(spark):
+    from pickwise.operators import stats
+    counts = spark.createDataFrame(
+        [(5, 201901, 9), (6, 201902, 3), (4, 201902, 3), (8, 201902, 7), (9, None, 50)],
+        "productId bigint, yearmonth int, count bigint")
+    assert [tuple(r) for r in stats.newest_month_top(counts, 2).collect()] == [(8, 7), (4, 3)]
