@@ -178,9 +178,12 @@ def cold_start_fallback(spark: SparkSession, tables_dir: str, count: int = 20) -
     history, edge_table = _inputs(spark, tables_dir)
     lists = spark.read.parquet(run_backfill(history, edge_table,
                                             table_path(scratch_path(spark, "fallback"), LIVE_RECS_TABLE)))
-    # At most ``count`` rows: the fallback list is small by definition.
-    top = stats.newest_month_top(stats.monthly_rating_counts(history), count).collect()
-    popular = [(r["productId"], float(r["count"])) for r in top]
+    # One row, then at most ``count`` rows: the fallback list is small by definition.
+    newest = stats.newest_month(history).first()
+    popular = []
+    if newest["yearmonth"] is not None:
+        top = stats.month_top(history, newest["yearmonth"], newest["since"], count).collect()
+        popular = [(r["productId"], float(r["count"])) for r in top]
     return realtime.fill_empty_lists(lists, history, popular)
 
 def main(argv: list[str] | None = None) -> None:

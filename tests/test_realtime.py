@@ -112,9 +112,15 @@ def test_fill_empty_lists_by_hand(spark):
     assert none == {1: [(7, 4.5)], 2: [], 3: []}
 
 
-def test_newest_month_top_breaks_ties_by_product(spark):
+def test_newest_month_and_its_top_products(spark):
     from pickwise.operators import stats
-    counts = spark.createDataFrame(
-        [(5, 201901, 9), (6, 201902, 3), (4, 201902, 3), (8, 201902, 7), (9, None, 50)],
-        "productId bigint, yearmonth int, count bigint")
-    assert [tuple(r) for r in stats.newest_month_top(counts, 2).collect()] == [(8, 7), (4, 3)]
+    # 1548979200 is 2019-02-01 00:00 UTC; 1548979199 the last second of January.
+    history = spark.createDataFrame(
+        [(1, 5, 4.0, 1548979199), (2, 5, 4.0, 1548979199), (3, 5, 4.0, 1548979199),
+         (1, 6, 3.0, 1548979200), (2, 6, None, 1549000000), (1, 4, 1.0, 1549000000),
+         (2, 4, 2.0, 1549000001), (3, 8, 5.0, 1549000002), (4, 9, 5.0, None)], schemas.RATING)
+    newest = stats.newest_month(history).first()
+    assert (newest["yearmonth"], newest["since"]) == (201902, 1548979200)
+    top = stats.month_top(history, newest["yearmonth"], newest["since"], 2).collect()
+    assert [tuple(r) for r in top] == [(4, 2), (6, 2)]
+    assert stats.newest_month(history.where("timestamp IS NULL")).first()["yearmonth"] is None
