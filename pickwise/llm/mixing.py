@@ -30,7 +30,7 @@ WEIGHTS = (5.0, 2.0, 1.0)
 MIX_SHARE = 1.5
 MAX_COPIES = 2.0
 # Documents whose ranks one task orders together, about.
-BAND_ROWS = 10_000
+BAND_ROWS = 1_000
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = MIX_SHARE,

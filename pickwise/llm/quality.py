@@ -93,7 +93,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> np.ndarra
     # At most ``sample`` rows of two numbers.
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
     table = np.zeros((1 << BITS) + 2)
-    found = texts.coalesce(1).mapInArrow(fit, "index bigint, weight double").toArrow()
+    found = texts.repartition(1).mapInArrow(fit, "index bigint, weight double").toArrow()
     table[found.column("index").to_numpy()] = found.column("weight").to_numpy()
     return table
 
