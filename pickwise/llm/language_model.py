@@ -45,6 +45,8 @@ GATHERED = 1 << 22
 GATES = (ORDER + 2) * 8
 BUCKETS = 33
 PRIOR = 0.02
+# Counts are held in one byte, in eighths of a power of two.
+COUNTS = np.float32(2) ** (np.arange(256, dtype=np.float32) / 8) - 1
 
 
 def stretches_of_bytes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -88,17 +90,17 @@ def squash(x: np.ndarray) -> np.ndarray:
 
 
 class Mixer:
-    """Gated weights and the refining table over the predictors' counts ``seen`` (slot, bit)."""
+    """Gated weights and the refining table over the predictors' counts ``seen`` (slot, bit; see ``COUNTS``)."""
 
-    def __init__(self, seen: np.ndarray):
+    def __init__(self, seen: np.ndarray, weights: np.ndarray | None = None, refined: np.ndarray | None = None):
         self.seen = seen
-        self.weights = np.full((GATES, ORDER + 1), 0.3)
+        self.weights = np.full((GATES, ORDER + 1), 0.3) if weights is None else weights
         ladder = squash((np.arange(BUCKETS) - BUCKETS // 2) / 2)
-        self.refined = np.tile(ladder, (GATES, 1))
+        self.refined = np.tile(ladder, (GATES, 1)) if refined is None else refined
 
     def inputs(self, slot: np.ndarray, own: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Predictions in the logistic domain (context length last) and the gate; ``own`` bits are left out."""
-        counts = self.seen[slot].astype(np.float64)
+        counts = COUNTS[self.seen[slot]].astype(np.float64)
         if own is not None:
             counts[..., 0] -= own == 0
             counts[..., 1] -= own == 1
@@ -202,20 +204,18 @@ def bit_counts(stretches: DataFrame) -> np.ndarray:
         F.sum("n").cast("float").alias("n"))
     # At most two numbers per slot of a table of fixed size.
     found = summed.toArrow()
-    seen = np.zeros((1 << SLOT_BITS) * 2, np.float32)
-    seen[found.column("slot").to_numpy()] = found.column("n").to_numpy()
+    seen = np.zeros((1 << SLOT_BITS) * 2, np.uint8)
+    seen[found.column("slot").to_numpy()] = np.minimum(255, np.rint(8 * np.log2(1 + found.column("n").to_numpy())))
     return seen.reshape(-1, 2)
 
 
-def train(docs: DataFrame, stretches: DataFrame, sample: int = SAMPLE) -> Mixer:
-    """The mixer for ``stretches`` counted in ``docs``, its weights learnt on some of them."""
-    mixer = Mixer(bit_counts(stretches))
+def train(docs: DataFrame, seen, sample: int = SAMPLE) -> tuple[np.ndarray, np.ndarray]:
+    """Weights and refining table for the counts ``seen`` (a broadcast), learnt on some of ``docs``."""
     chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     texts = docs.join(F.broadcast(chosen.distinct()), "doc_id").select("text")
-    held = docs.sparkSession.sparkContext.broadcast(mixer.seen)
 
     def learn(batches):
-        learner = Mixer(held.value)
+        learner = Mixer(seen.value)
         for batch in batches:
             for _, offsets, data in text_blocks(batch.column(0), BLOCK_BYTES):
                 learner.learn(stretches_of_bytes(data, offsets)[0])
@@ -223,10 +223,9 @@ def train(docs: DataFrame, stretches: DataFrame, sample: int = SAMPLE) -> Mixer:
                                          ["weights", "refined"])
 
     learnt = texts.repartition(1).mapInArrow(learn, "weights array<double>, refined array<double>").first()
-    if learnt:
-        mixer.weights = np.array(learnt["weights"]).reshape(GATES, -1)
-        mixer.refined = np.array(learnt["refined"]).reshape(GATES, -1)
-    return mixer
+    if learnt is None:
+        return Mixer(seen.value).weights, Mixer(seen.value).refined
+    return np.array(learnt["weights"]).reshape(GATES, -1), np.array(learnt["refined"]).reshape(GATES, -1)
 
 
 def most_common(counts: DataFrame, most: int) -> DataFrame:
@@ -257,11 +256,12 @@ def look_up(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return at, keys[at] == wanted
 
 
-def costs(stretches: DataFrame, held) -> DataFrame:
+def costs(stretches: DataFrame, seen, learnt: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     """``key, cost`` of stretches."""
     def priced(batches):
+        mixer = Mixer(seen.value, *learnt)
         for batch in batches:
-            cost = held.value.cost(batch.column(0).to_numpy().view(np.uint64))
+            cost = mixer.cost(batch.column(0).to_numpy().view(np.uint64))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(cost.astype(np.float32))], ["key", "cost"])
 
     return stretches.select("key").mapInArrow(priced, "key bigint, cost float")
@@ -277,8 +277,9 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
     n, v = (n or 0) + texts, v + (texts > 0)
     stretches = counts.where("kind = 1").select("key", "n")
     share = docs.sparkSession.sparkContext.broadcast
-    held = share(train(known, stretches))
-    priced = share(held_table(costs(most_common(stretches, COMMON_STRETCHES), held)))
+    seen = share(bit_counts(stretches))
+    learnt = train(known, seen)
+    priced = share(held_table(costs(most_common(stretches, COMMON_STRETCHES), seen, learnt)))
     counted = share(held_table(most_common(by_word, COMMON_WORDS)))
     none, end = math.log10(0.5), math.log10(texts + 0.5)
 
@@ -286,6 +287,7 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
         keys, often = counted.value
         worth = np.append(np.log10(often + 0.5), none)
         priced_keys, prices = priced.value
+        mixer = Mixer(seen.value, *learnt)
         for batch in batches:
             out = []
             for _, offsets, data in text_blocks(batch.column(1), BLOCK_BYTES):
@@ -298,7 +300,7 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
                 where, ready = look_up(priced_keys, distinct)
                 cost = np.empty(len(distinct))
                 cost[ready] = prices[where[ready]]
-                cost[~ready] = held.value.cost(distinct[~ready])
+                cost[~ready] = mixer.cost(distinct[~ready])
                 out.append((np.diff(first) + 1, sums_by_text(common.astype(np.int64), first) + (texts > 0),
                             sums_by_text(np.where(common, worth[at], none), first) + end,
                             sums_by_text(cost[index], bounds), np.diff(rare), word[~common].view(np.int64)))
