@@ -23,93 +23,106 @@ decisions for it (a line number is removed in all of them); an empty table stays
 
 from __future__ import annotations
 
+import json
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickwise.llm.tables import corpus_table, stored
 
 SIMILARITY = 0.8
-# The most common words form tiers of the word order: up to the 16th, 256th and 4096th.
-TIERS = (16, 256, 4096)
+# Words are counted by hash in so many slots; rarity is the slot's count, in half powers of two.
+SLOTS = 1 << 17
 # Rarest words that must agree for the first comparison.
 LEADERS = 2
+SPACES = "[ \\t\\x0B\\f\\r]+"
+
+
+def word_hashes(line: Column) -> Column:
+    """Hashes of the lower-cased words of a line."""
+    return F.transform(F.array_remove(F.split(F.lower(line), SPACES), ""), lambda w: F.xxhash64(w))
 
 
-def word_set(line: Column) -> Column:
-    """The distinct lower-cased words of a line, as 60-bit hashes."""
-    found = F.split(F.trim(F.translate(F.lower(line), "\t\n\v\f\r", "     ")), " +")
-    return F.array_distinct(F.transform(F.filter(found, lambda w: w != ""),
-                                        lambda w: F.shiftrightunsigned(F.xxhash64(w), 4)))
+def slot(word: Column) -> Column:
+    return word.bitwiseAND(F.lit(SLOTS - 1)).cast("int")
 
 
-def common_words(lines: DataFrame) -> list[list[int]]:
-    """Hashes of the most common words of ``words`` columns, in tiers."""
-    top = (lines.select(F.explode("words").alias("w")).groupBy("w").count()
-           .orderBy(F.desc("count"), "w").limit(TIERS[-1]).select("w").collect())
-    ranked = [r["w"] for r in top]
-    return [ranked[a:b] for a, b in zip((0, *TIERS), TIERS)]
+def rarity(docs: DataFrame) -> Column:
+    """A constant array: how common the words of each slot are in ``docs``."""
+    counted = (docs.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("w"))
+               .select(slot(F.xxhash64("w")).alias("slot")).groupBy("slot").count().toArrow())
+    levels = np.zeros(SLOTS, int)
+    levels[counted.column("slot").to_numpy()] = 2 * np.log2(counted.column("count").to_numpy())
+    return F.from_json(F.lit(json.dumps(levels.tolist())), "array<bigint>")
 
 
-def by_rarity(words: Column, tiers: list[list[int]]) -> Column:
-    """A set's words from rare to common: the tier in the top four bits, then the hash."""
+def by_rarity(words: Column, levels: Column) -> Column:
+    """The distinct words from rare to common: the rarity in the top bits, then the hash."""
     def placed(w: Column) -> Column:
-        tier = F.lit(0)
-        for k, tier_words in enumerate(tiers):
-            if tier_words:
-                tier = F.when(w.isin(tier_words), len(tiers) - k).otherwise(tier)
-        return w + F.shiftleft(tier.cast("bigint"), 60)
+        return F.shiftleft(F.get(levels, slot(w)), 56).bitwiseOR(F.shiftrightunsigned(w, 8))
 
-    return F.array_sort(F.transform(words, placed))
+    return F.sort_array(F.array_distinct(F.transform(words, placed)))
 
 
-def similar(a: Column, b: Column, threshold: float) -> Column:
-    """Whether two sets reach the Jaccard similarity."""
-    shared = F.size(F.array_intersect(a, b))
-    return shared >= threshold * (F.size(a) + F.size(b) - shared) - 1e-9
+def verified(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
+    """The lines ``b`` of ``pairs`` (``a, b``: document id and line number) that are similar to their ``a``."""
+    wanted = (pairs.select(F.col("a").alias("at")).union(pairs.select("b")).groupBy(F.col("at.doc_id").alias("_doc"))
+              .agg(F.collect_set("at.line_no").alias("wanted")))
+    numbered = F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("line_no"), line.alias("line")))
+    sets = (docs.join(wanted, F.col("doc_id") == F.col("_doc"))
+            .select("doc_id", F.inline(F.filter(numbered, lambda x: F.array_contains("wanted", x["line_no"]))))
+            .select(F.struct("doc_id", "line_no").alias("at"), F.array_distinct(word_hashes(F.col("line"))).alias("words")))
+    shared = F.size(F.array_intersect("a_words", "b_words"))
+    return (pairs.join(sets.toDF("a", "a_words"), "a").join(sets.toDF("b", "b_words"), "b")
+            .where(shared >= threshold * (F.size("a_words") + F.size("b_words") - shared) - 1e-9)
+            .select("b").distinct())
 
 
 def removed_lines(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """``doc_id, line_no`` (from 0) of every line that an earlier line matches."""
-    lines = (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-             .select("doc_id", "line_no", word_set(F.col("line")).alias("words")).where(F.size("words") > 0))
-    tiers = common_words(lines)
-    ordered = lines.select(F.struct("doc_id", "line_no").alias("at"), by_rarity(F.col("words"), tiers).alias("words"))
-    named = ordered.select("at", F.xxhash64("words").alias("set"), "words")
+    docs = docs.select("doc_id", "text")
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    ordered = lines.select(F.struct("doc_id", "line_no").alias("at"),
+                           by_rarity(word_hashes(F.col("line")), rarity(docs)).alias("words"))
+    size = F.size("words")
+    prefix = (size - F.ceil(size * threshold - 1e-9) + 1).cast("int")
+    named = stored(ordered.select(F.xxhash64("words").alias("set"), "at", size.cast("smallint").alias("n"),
+                                  F.slice("words", F.lit(1), F.greatest(prefix, F.lit(LEADERS))).alias("first"),
+                                  prefix.cast("smallint").alias("prefix")), "line-sets").where("n > 0")
 
     # One row per set, with its earliest line; every other line of the set goes.
-    sets = stored(named.groupBy("set").agg(F.min("at").alias("at"), F.any_value("words").alias("words")), "line-sets")
-    firsts = sets.select("set", "at")
-    copies = (named.select("set", "at").join(firsts.withColumnRenamed("at", "first"), "set")
-              .where(F.col("at") > F.col("first")).select("at"))
+    firsts = named.groupBy("set").agg(F.min("at").alias("at"))
+    copies = (named.select("set", "at").join(firsts.withColumnRenamed("at", "first_at"), "set")
+              .where(F.col("at") > F.col("first_at")).select(F.col("at").alias("b")))
+    copies = stored(copies, "copied-lines")
+    sets = named.join(copies, F.col("at") == F.col("b"), "left_anti")
 
     # Against the earliest set with the same rarest words.
-    keyed = sets.withColumn("rarest", F.xxhash64(F.slice("words", 1, LEADERS)))
-    leaders = (keyed.groupBy("rarest").agg(F.min("at").alias("lead"), F.count(F.lit(1)).alias("n")).where("n > 1"))
-    followers = keyed.join(leaders, "rarest").select("rarest", "set", "at", "words", "lead")
-    lead_words = followers.where(F.col("at") == F.col("lead")).select("rarest", F.col("words").alias("lead_words"))
-    led = stored(followers.where(F.col("at") > F.col("lead")).join(lead_words, "rarest")
-                 .where(similar(F.col("words"), F.col("lead_words"), threshold)).select("set", "at"), "led-lines")
+    keyed = sets.select("at", F.xxhash64(F.slice("first", 1, LEADERS)).alias("rarest"))
+    leaders = keyed.groupBy("rarest").agg(F.min("at").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    led = verified(keyed.join(leaders, "rarest").where(F.col("at") > F.col("a"))
+                   .select("a", F.col("at").alias("b")), docs, threshold)
 
     # The others look for any earlier partner.
-    size = F.size("words")
-    prefix = size - F.ceil(size * threshold - 1e-9) + 1
-    postings = sets.select("set", "at", size.alias("n"), F.posexplode(F.slice("words", F.lit(1), prefix.cast("int")))
-                           .alias("place", "word"))
-    postings = stored(postings, "line-postings")
-    a = postings.select("word", F.col("set").alias("a"), F.col("at").alias("a_at"), F.col("n").alias("a_n"),
-                        F.col("place").alias("a_place"))
-    b = (postings.join(led, "set", "left_anti")
-         .select("word", F.col("set").alias("b"), F.col("at").alias("b_at"), F.col("n").alias("b_n"),
-                 F.col("place").alias("b_place")))
+    def postings(rows: DataFrame, side: str) -> DataFrame:
+        words = F.posexplode(F.slice("first", F.lit(1), F.col("prefix").cast("int"))).alias("place", "word")
+        return rows.select(F.col("at").alias(side), F.col("n").alias(f"{side}_n"), F.col("prefix").alias(f"{side}_prefix"),
+                           words).withColumnRenamed("place", f"{side}_place")
+
+    others = sets.join(led, F.col("at") == F.col("b"), "left_anti")
     least = (F.col("a_n") + F.col("b_n")) * (threshold / (1 + threshold)) - 1e-9
-    pairs = (a.join(b, "word").where(F.col("a_at") < F.col("b_at"))
+    pairs = (postings(sets, "a").join(postings(others, "b"), "word").where(F.col("a") < F.col("b"))
              .where(F.least("a_n", "b_n") >= F.greatest("a_n", "b_n") * threshold - 1e-9)
-             .where(F.least(F.col("a_n") - F.col("a_place"), F.col("b_n") - F.col("b_place")) >= least)
-             .select("a", "b").distinct())
-    words = sets.select("set", "words")
-    found = (pairs.join(words.toDF("a", "a_words"), "a").join(sets.select(F.col("set").alias("b"), "at", "words"), "b")
-             .where(similar(F.col("a_words"), F.col("words"), threshold)).select("at").distinct())
-    return copies.union(led.select("at")).union(found).select("at.doc_id", "at.line_no")
+             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"), F.any_value(least).alias("least"),
+                                    F.max(F.least(F.col("a_n") - F.col("a_place"), F.col("b_n") - F.col("b_place"))).alias("after"),
+                                    F.any_value(F.greatest(F.col("a_n") - F.col("a_prefix"),
+                                                           F.col("b_n") - F.col("b_prefix"))).alias("rest"))
+             # From the first shared word on, and past the prefixes, only so many words can follow.
+             .where((F.col("after") >= F.col("least")) & (F.col("shared") + F.col("rest") >= F.col("least")))
+             .select("a", "b"))
+    found = verified(pairs, docs, threshold)
+    return copies.union(led).union(found).select("b.doc_id", "b.line_no")
 
 
 def without_repeated_lines(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
