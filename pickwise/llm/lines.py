@@ -29,7 +29,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pickwise.llm.tables import corpus_table, stored
+from pickwise.llm.tables import corpus_table, places_by_document, stored
 
 SIMILARITY = 0.8
 # Words are counted by hash in so many slots; rarity is the slot's count, in half powers of two.
@@ -67,11 +67,12 @@ def by_rarity(words: Column, levels: Column) -> Column:
 
 def verified(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
     """The lines ``b`` of ``pairs`` (``a, b``: document id and line number) that are similar to their ``a``."""
-    wanted = (pairs.select(F.col("a").alias("at")).union(pairs.select("b")).groupBy(F.col("at.doc_id").alias("_doc"))
-              .agg(F.collect_set("at.line_no").alias("wanted")))
+    pairs = stored(pairs, "line-pairs")
+    wanted = places_by_document(pairs.select(F.col("a").alias("at")).union(pairs.select("b"))
+                                .select("at.doc_id", "at.line_no"), "wanted-lines")
     numbered = F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("line_no"), line.alias("line")))
     sets = (docs.join(wanted, F.col("doc_id") == F.col("_doc"))
-            .select("doc_id", F.inline(F.filter(numbered, lambda x: F.array_contains("wanted", x["line_no"]))))
+            .select("doc_id", F.inline(F.filter(numbered, lambda x: F.array_contains("places", x["line_no"]))))
             .select(F.struct("doc_id", "line_no").alias("at"), F.array_distinct(word_hashes(F.col("line"))).alias("words")))
     shared = F.size(F.array_intersect("a_words", "b_words"))
     return (pairs.join(sets.toDF("a", "a_words"), "a").join(sets.toDF("b", "b_words"), "b")
@@ -101,8 +102,8 @@ def removed_lines(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     # Against the earliest set with the same rarest words.
     keyed = sets.select("at", F.xxhash64(F.slice("first", 1, LEADERS)).alias("rarest"))
     leaders = keyed.groupBy("rarest").agg(F.min("at").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    led = verified(keyed.join(leaders, "rarest").where(F.col("at") > F.col("a"))
-                   .select("a", F.col("at").alias("b")), docs, threshold)
+    led = stored(verified(keyed.join(leaders, "rarest").where(F.col("at") > F.col("a"))
+                          .select("a", F.col("at").alias("b")), docs, threshold), "led-lines")
 
     # The others look for any earlier partner.
     def postings(rows: DataFrame, side: str) -> DataFrame:
@@ -127,8 +128,7 @@ def removed_lines(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
 
 def without_repeated_lines(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """``docs`` without the lines that an earlier line matches; ``removed`` counts them."""
-    gone = (removed_lines(docs, threshold).groupBy(F.col("doc_id").alias("_doc"))
-            .agg(F.collect_set("line_no").alias("_gone")))
+    gone = places_by_document(removed_lines(docs, threshold), "removed-lines").withColumnRenamed("places", "_gone")
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_gone", i)), "\n")
     joined = docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_doc")), "left")
     return (joined.withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept))
