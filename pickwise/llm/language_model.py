@@ -40,8 +40,8 @@ SAMPLE = 150
 # Most words, and most stretches of bytes with their costs, that every task holds.
 COMMON_WORDS, COMMON_STRETCHES = 1 << 17, 1 << 22
 BLOCK_BYTES = 2 << 20
-# Distinct keys that a task gathers before it passes them on.
-GATHERED = 1 << 22
+# Keys that a task gathers before it merges equal ones, and bytes of text per group of keys, about.
+GATHERED, GROUP_BYTES = 1 << 20, 8 << 20
 GATES = (ORDER + 2) * 8
 BUCKETS = 33
 PRIOR = 0.02
@@ -153,15 +153,26 @@ def _merged(keys: list, counts: list) -> tuple[np.ndarray, np.ndarray]:
 
 
 def gathered(docs: DataFrame) -> DataFrame:
-    """``kind, key, n`` over all texts: 0 for words, 1 for stretches of bytes."""
+    """``kind, key, n`` over all texts: 0 for words, 1 for stretches of bytes.
+
+    A task passes on one row per group of keys, with all its counts; groups are merged where they meet.
+    """
+    groups = max(1, (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // GROUP_BYTES)
+
     def count(batches):
         held = {0: ([], []), 1: ([], [])}
 
         def rows(kind):
             key, n = _merged(*held[kind])
             held[kind] = ([], [])
-            return pa.RecordBatch.from_arrays([pa.array(np.full(len(key), kind, np.int32)), pa.array(key.view(np.int64)),
-                                               pa.array(n)], ["kind", "key", "n"])
+            group = (mix(key) % np.uint64(groups)).astype(np.int32)
+            order = np.argsort(group, kind="stable")
+            key, n, group = key[order].view(np.int64), n[order], group[order]
+            found, starts = np.unique(group, return_index=True)
+            edges = np.append(starts, len(key)).astype(np.int32)
+            return pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(found), kind, np.int32)), pa.array(found), pa.ListArray.from_arrays(edges, pa.array(key)),
+                 pa.ListArray.from_arrays(edges, pa.array(n.astype(np.int32)))], ["kind", "group", "keys", "counts"])
 
         for batch in batches:
             for _, offsets, data in text_blocks(batch.column(0), BLOCK_BYTES):
@@ -179,8 +190,13 @@ def gathered(docs: DataFrame) -> DataFrame:
             if held[kind][0]:
                 yield rows(kind)
 
-    found = docs.select("text").mapInArrow(count, "kind int, key bigint, n bigint")
-    return found.groupBy("kind", "key").agg(F.sum("n").alias("n"))
+    def merge(table: pa.Table) -> pa.Table:
+        keys, counts = (table.column(c).combine_chunks().flatten().to_numpy() for c in ("keys", "counts"))
+        key, n = _merged([keys], [counts])
+        return pa.table({"kind": pa.array(np.full(len(key), table.column("kind")[0].as_py(), np.int32)), "key": key, "n": n})
+
+    found = docs.select("text").mapInArrow(count, "kind int, group int, keys array<bigint>, counts array<int>")
+    return found.groupBy("kind", "group").applyInArrow(merge, "kind int, key bigint, n bigint")
 
 
 def bit_counts(stretches: DataFrame) -> np.ndarray:
