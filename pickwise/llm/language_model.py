@@ -39,9 +39,9 @@ SLOT_BITS = 23
 SAMPLE = 150
 # Most words, and most stretches of bytes with their costs, that every task holds.
 COMMON_WORDS, COMMON_STRETCHES = 1 << 17, 1 << 22
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 # Keys that a task gathers before it merges equal ones, and bytes of text per group of keys, about.
-GATHERED, GROUP_BYTES = 1 << 20, 8 << 20
+GATHERED, GROUP_BYTES = 1 << 20, 4 << 20
 GATES = (ORDER + 2) * 8
 BUCKETS = 33
 PRIOR = 0.02
@@ -140,8 +140,8 @@ class Mixer:
     def cost(self, packed: np.ndarray) -> np.ndarray:
         """log10 probability of the last byte of each stretch."""
         out = np.empty(len(packed))
-        for at in range(0, len(packed), 1 << 15):
-            slot, bits = slots(packed[at:at + (1 << 15)])
+        for at in range(0, len(packed), 1 << 13):
+            slot, bits = slots(packed[at:at + (1 << 13)])
             p = self.predict(*self.inputs(slot))[1]
             out[at:at + slot.shape[2]] = np.log10(np.where(bits == 1, p, 1 - p)).sum(axis=0)
         return out
@@ -202,17 +202,16 @@ def gathered(docs: DataFrame) -> DataFrame:
 def bit_counts(stretches: DataFrame) -> np.ndarray:
     """How often 0 and 1 followed in each slot, from ``key, n`` of the stretches."""
     def spread(batches):
-        seen = np.zeros((1 << SLOT_BITS) * 2)
+        seen = np.zeros((1 << SLOT_BITS) * 2, np.float32)
         for batch in batches:
             packed, n = (batch.column(i).to_numpy() for i in (0, 1))
-            for at in range(0, len(packed), 1 << 15):
-                part = slice(at, at + (1 << 15))
+            for at in range(0, len(packed), 1 << 13):
+                part = slice(at, at + (1 << 13))
                 slot, bits = slots(packed[part].view(np.uint64))
-                np.add.at(seen, (slot * 2 + bits[None]).ravel(), np.broadcast_to(n[part].astype(float), slot.shape).ravel())
-        kept = np.flatnonzero(seen)
-        for at in range(0, len(kept), 1 << 16):
-            part = kept[at:at + (1 << 16)]
-            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(seen[part])], ["slot", "n"])
+                np.add.at(seen, (slot * 2 + bits[None]).ravel(), np.broadcast_to(n[part].astype(np.float32), slot.shape).ravel())
+        for at in range(0, len(seen), 1 << 17):
+            part = np.flatnonzero(seen[at:at + (1 << 17)]) + at
+            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(seen[part].astype(float))], ["slot", "n"])
 
     # Stretches with the same context share slots, so they go to one task.
     context = F.shiftrightunsigned("key", 8).bitwiseAND(F.lit((1 << 8 * (ORDER - 1)) - 1))

@@ -88,9 +88,9 @@ def removed_lines(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
                            by_rarity(word_hashes(F.col("line")), rarity(docs)).alias("words"))
     size = F.size("words")
     prefix = (size - F.ceil(size * threshold - 1e-9) + 1).cast("int")
-    named = stored(ordered.select(F.xxhash64("words").alias("set"), "at", size.cast("smallint").alias("n"),
+    named = stored(ordered.select(F.xxhash64("words").alias("set"), "at", size.alias("n"),
                                   F.slice("words", F.lit(1), F.greatest(prefix, F.lit(LEADERS))).alias("first"),
-                                  prefix.cast("smallint").alias("prefix")), "line-sets").where("n > 0")
+                                  prefix.alias("prefix")), "line-sets").where("n > 0")
 
     # One row per set, with its earliest line; every other line of the set goes.
     firsts = named.groupBy("set").agg(F.min("at").alias("at"))
@@ -108,20 +108,21 @@ def removed_lines(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     # The others look for any earlier partner.
     def postings(rows: DataFrame, side: str) -> DataFrame:
         words = F.posexplode(F.slice("first", F.lit(1), F.col("prefix").cast("int"))).alias("place", "word")
-        return rows.select(F.col("at").alias(side), F.col("n").alias(f"{side}_n"), F.col("prefix").alias(f"{side}_prefix"),
-                           words).withColumnRenamed("place", f"{side}_place")
+        return rows.select("at.doc_id", "at.line_no", "n", words).select(
+            "word", *[F.col(c).alias(f"{side}_{c}") for c in ("doc_id", "line_no", "n", "place")])
 
     others = sets.join(led, F.col("at") == F.col("b"), "left_anti")
     least = (F.col("a_n") + F.col("b_n")) * (threshold / (1 + threshold)) - 1e-9
-    pairs = (postings(sets, "a").join(postings(others, "b"), "word").where(F.col("a") < F.col("b"))
+    after = F.least(F.col("a_n") - F.col("a_place"), F.col("b_n") - F.col("b_place"))
+    a, b = (F.struct(F.col(f"{s}_doc_id").alias("doc_id"), F.col(f"{s}_line_no").alias("line_no")) for s in "ab")
+    pairs = (postings(sets, "a").join(postings(others, "b"), "word").where(a < b)
              .where(F.least("a_n", "b_n") >= F.greatest("a_n", "b_n") * threshold - 1e-9)
-             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"), F.any_value(least).alias("least"),
-                                    F.max(F.least(F.col("a_n") - F.col("a_place"), F.col("b_n") - F.col("b_place"))).alias("after"),
-                                    F.any_value(F.greatest(F.col("a_n") - F.col("a_prefix"),
-                                                           F.col("b_n") - F.col("b_prefix"))).alias("rest"))
+             .groupBy("a_doc_id", "a_line_no", "b_doc_id", "b_line_no", "a_n", "b_n")
+             .agg(F.count(F.lit(1)).alias("shared"), F.max(after).alias("after"))
              # From the first shared word on, and past the prefixes, only so many words can follow.
-             .where((F.col("after") >= F.col("least")) & (F.col("shared") + F.col("rest") >= F.col("least")))
-             .select("a", "b"))
+             .where(F.col("after") >= least)
+             .where(F.col("shared") + F.ceil(F.greatest("a_n", "b_n") * threshold - 1e-9) - 1 >= least)
+             .select(a.alias("a"), b.alias("b")))
     found = verified(pairs, docs, threshold)
     return copies.union(led).union(found).select("b.doc_id", "b.line_no")
 

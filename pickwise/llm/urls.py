@@ -3,7 +3,7 @@
 A url that a rule fits gets the rule's verdict. The others are judged by the words in
 them. Names in urls run words together (``cheappills``), so every run of letters is cut
 into its most probable words by the Viterbi algorithm over unigram counts of the pages'
-own text and urls. Multinomial naive Bayes then adds up the words' log odds.
+own text and the list of blocked words. Multinomial naive Bayes then adds up the words' log odds.
 
 The classifier is trained on all urls: one that contains a word of ``BLOCKED_WORDS`` is
 an example of what to block, any other of what to allow. It so learns the words that
@@ -116,7 +116,9 @@ def judged(urls: DataFrame, texts: DataFrame, blocked: tuple[str, ...] = BLOCKED
     ``n`` counts how often a url occurs.
     """
     names = urls.select("host", "path", "n", F.explode(letters(F.concat_ws("/", "host", "path"))).alias("name"))
-    words = segmented(names.select("name").distinct(), texts.select("text").union(urls.select(F.concat_ws("/", "host", "path"))))
+    # Names in urls are no evidence for words: they are what is to be cut.
+    listed = urls.sparkSession.createDataFrame([(" ".join(blocked),)], "text string")
+    words = segmented(names.select("name").distinct(), texts.select("text").union(listed))
     tokens = stored(names.join(words, "name").select("host", "path", "n", F.explode("words").alias("word")), "url-words")
     bad = tokens.where(F.col("word").isin(*blocked)).select("host", "path").distinct().withColumn("bad", F.lit(True))
     marked = urls.join(bad, ["host", "path"], "left").agg(F.sum("n").alias("n"), F.sum(F.when(F.col("bad"), F.col("n"))).alias("b")).first()
