@@ -9,14 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end in \z: $ would also match before a final line break.
 # Leading and trailing characters at or below U+0020: spaces, tabs, line breaks
 # and other control characters, as a JVM String.trim() removes them.
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 # An integer field: optional minus sign and ASCII digits, nothing else.
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 # A plain decimal number: optional sign, digits with an optional fraction.
 # NaN, Infinity, exponents, empty strings and words do not match.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # Any white space or control character inside a field.
 _SPACE = r"[\x00-\x20]"
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pickwise.operators import neighbors, realtime, stats
 from pickwise.plans.events import SIMILARITY_EDGES_SQL
@@ -105,14 +106,16 @@ WITH b AS ({BACKFILL_STREAM_RECS_SQL}),
 counts AS (SELECT * FROM ({MONTHLY_RATING_COUNTS_SQL}) WHERE yearmonth IS NOT NULL),
 pop AS (
   SELECT productId, count, row_number() OVER (ORDER BY count DESC, productId) AS rk
-  FROM counts WHERE yearmonth = (SELECT max(yearmonth) FROM counts) QUALIFY rk <= 20),
+  FROM counts WHERE yearmonth = (SELECT max(yearmonth) FROM counts)),
 rated AS (SELECT DISTINCT userId, productId FROM rating_history),
-fill AS (
-  SELECT b.userId, list({{'productId': p.productId, 'score': CAST(p.count AS DOUBLE)}} ORDER BY p.rk) AS recs
-  FROM b, pop p
+unrated AS (
+  SELECT b.userId, p.* FROM b, pop p
   WHERE len(b.recs) = 0
     AND NOT EXISTS (SELECT 1 FROM rated r WHERE r.userId = b.userId AND r.productId = p.productId)
-  GROUP BY b.userId)
+  QUALIFY row_number() OVER (PARTITION BY b.userId ORDER BY p.rk) <= 20),
+fill AS (
+  SELECT userId, list({{'productId': productId, 'score': CAST(count AS DOUBLE)}} ORDER BY rk) AS recs
+  FROM unrated GROUP BY userId)
 SELECT b.userId,
        CASE WHEN len(b.recs) > 0 THEN b.recs ELSE coalesce(f.recs, {_EMPTY_RECS}) END AS recs,
        CASE WHEN len(b.recs) > 0 THEN 'scored' ELSE 'popular' END AS source
@@ -172,19 +175,25 @@ def cold_start_fallback(spark: SparkSession, tables_dir: str, count: int = 20) -
     """Rebuilt live lists where every empty list is filled from recent popularity.
 
     A user whose newest rating yields no scored candidate gets the ``count``
-    most rated products of the newest month instead, minus what the user has
-    rated, so the live service has something to show every user.
+    most rated products of the newest month that the user has not rated instead,
+    so the live service has something to show every user.
     """
     history, edge_table = _inputs(spark, tables_dir)
     lists = spark.read.parquet(run_backfill(history, edge_table,
                                             table_path(scratch_path(spark, "fallback"), LIVE_RECS_TABLE)))
-    # One row, then at most ``count`` rows: the fallback list is small by definition.
+    # The list of popular products grows until every empty list can be filled from it.
     newest = stats.newest_month(history).first()
-    popular = []
-    if newest["yearmonth"] is not None:
-        top = stats.month_top(history, newest["yearmonth"], newest["since"], count).collect()
-        popular = [(r["productId"], float(r["count"])) for r in top]
-    return realtime.fill_empty_lists(lists, history, popular)
+    if newest["yearmonth"] is None:
+        return realtime.fill_empty_lists(lists, history, [], count)
+    length = 2 * count
+    while True:
+        top = stats.month_top(history, newest["yearmonth"], newest["since"], length).collect()
+        filled = realtime.fill_empty_lists(lists, history, [(r["productId"], float(r["count"])) for r in top], count)
+        short = filled.where((F.col("source") == "popular") & (F.size("recs") < count))
+        if len(top) < length or short.isEmpty():
+            return filled
+        length *= 4
+
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Real-time scorer in batch")

@@ -108,6 +108,9 @@ def test_fill_empty_lists_by_hand(spark):
     assert got == {1: ([(7, 4.5)], "scored"),
                    2: ([(10, 9.0), (30, 5.0)], "popular"),
                    3: ([(10, 9.0), (20, 5.0), (30, 5.0)], "popular")}
+    two = {r["userId"]: [x["productId"] for x in r["recs"]]
+           for r in realtime.fill_empty_lists(lists, history, popular, 2).collect()}
+    assert two == {1: [7], 2: [10, 30], 3: [10, 20]}
     none = {r["userId"]: list(r["recs"]) for r in realtime.fill_empty_lists(lists, history, []).collect()}
     assert none == {1: [(7, 4.5)], 2: [], 3: []}
 
