@@ -6,8 +6,10 @@ A line is the set of its lower-cased words. A line is removed if an earlier line
 
 * the words of a set are ordered from rare to common, the same way everywhere;
 * two similar sets then share a word among their first few (prefix filter);
-* sizes that differ too much, or a shared word so late that too few can follow, rule a
-  pair out (length and positional filters);
+* sizes that differ too much, or a shared word so placed that too few others can be
+  shared, rule a pair out (length and positional filters);
+* a small sketch says at least how many words two sets do not share, which rules out
+  most of the rest before any row is made for it;
 * what is left is verified on the words themselves.
 
 Families of near copies would pair up with each other again and again. So every set is
@@ -60,11 +62,26 @@ def rarity(docs: DataFrame) -> Column:
 def by_rarity(words: Column, levels: Column) -> Column:
     """The distinct words from rare to common: the rarity in the top bits, then the hash."""
     def placed(w: Column) -> Column:
-        return F.shiftleft(F.get(levels, slot(w)), 56).bitwiseOR(F.shiftrightunsigned(w, 8))
+        return F.shiftleft(F.coalesce(F.get(levels, slot(w)), F.lit(0)), 56).bitwiseOR(F.shiftrightunsigned(w, 8))
 
     return F.sort_array(F.array_distinct(F.transform(words, placed)))
 
 
+def sketch(words: Column) -> Column:
+    """128 bits in two numbers, each bit the parity of how many words fall on it.
+
+    A word that only one of two sets has changes one bit, so sketches differ in at most
+    as many bits as there are such words.
+    """
+    def half(flip: int) -> Column:
+        def add(bits: Column, w: Column) -> Column:
+            mine = F.shiftright(w, 6).bitwiseXOR(F.lit(flip)).bitwiseAND(F.lit(1)).cast("bigint")
+            return bits.bitwiseXOR(F.call_function("shiftleft", mine, w.bitwiseAND(F.lit(63)).cast("int")))
+        return F.aggregate(words, F.lit(0).cast("bigint"), add)
+
+    return F.struct(half(0).alias("odd"), half(1).alias("even"))
+
+
 def verified(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
     """The lines ``b`` of ``pairs`` (``a, b``: document id and line number) that are similar to their ``a``."""
     pairs = stored(pairs, "line-pairs")
@@ -90,7 +107,7 @@ def removed_lines(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     prefix = (size - F.ceil(size * threshold - 1e-9) + 1).cast("int")
     named = stored(ordered.select(F.xxhash64("words").alias("set"), "at", size.alias("n"),
                                   F.slice("words", F.lit(1), F.greatest(prefix, F.lit(LEADERS))).alias("first"),
-                                  prefix.alias("prefix")), "line-sets").where("n > 0")
+                                  prefix.alias("prefix"), sketch(F.col("words")).alias("sketch")), "line-sets").where("n > 0")
 
     # One row per set, with its earliest line; every other line of the set goes.
     firsts = named.groupBy("set").agg(F.min("at").alias("at"))
@@ -108,21 +125,18 @@ def removed_lines(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     # The others look for any earlier partner.
     def postings(rows: DataFrame, side: str) -> DataFrame:
         words = F.posexplode(F.slice("first", F.lit(1), F.col("prefix").cast("int"))).alias("place", "word")
-        return rows.select("at.doc_id", "at.line_no", "n", words).select(
-            "word", *[F.col(c).alias(f"{side}_{c}") for c in ("doc_id", "line_no", "n", "place")])
+        return rows.select("at.doc_id", "at.line_no", "n", "sketch.*", words).select(
+            "word", *[F.col(c).alias(f"{side}_{c}") for c in ("doc_id", "line_no", "n", "odd", "even", "place")])
 
     others = sets.join(led, F.col("at") == F.col("b"), "left_anti")
     least = (F.col("a_n") + F.col("b_n")) * (threshold / (1 + threshold)) - 1e-9
-    after = F.least(F.col("a_n") - F.col("a_place"), F.col("b_n") - F.col("b_place"))
+    most = F.least("a_place", "b_place") + F.least(F.col("a_n") - F.col("a_place"), F.col("b_n") - F.col("b_place"))
+    apart = sum(F.bit_count(F.col(f"a_{half}").bitwiseXOR(F.col(f"b_{half}"))) for half in ("odd", "even"))
     a, b = (F.struct(F.col(f"{s}_doc_id").alias("doc_id"), F.col(f"{s}_line_no").alias("line_no")) for s in "ab")
     pairs = (postings(sets, "a").join(postings(others, "b"), "word").where(a < b)
              .where(F.least("a_n", "b_n") >= F.greatest("a_n", "b_n") * threshold - 1e-9)
-             .groupBy("a_doc_id", "a_line_no", "b_doc_id", "b_line_no", "a_n", "b_n")
-             .agg(F.count(F.lit(1)).alias("shared"), F.max(after).alias("after"))
-             # From the first shared word on, and past the prefixes, only so many words can follow.
-             .where(F.col("after") >= least)
-             .where(F.col("shared") + F.ceil(F.greatest("a_n", "b_n") * threshold - 1e-9) - 1 >= least)
-             .select(a.alias("a"), b.alias("b")))
+             .where(most >= least).where(F.col("a_n") + F.col("b_n") - apart >= 2 * least)
+             .select(a.alias("a"), b.alias("b")).distinct())
     found = verified(pairs, docs, threshold)
     return copies.union(led).union(found).select("b.doc_id", "b.line_no")
 
