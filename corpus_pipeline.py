@@ -19,8 +19,8 @@ from pickwise.llm.tables import corpus_table, stored
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     labels = corpus_table(spark, sf_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    weights = quality.train(corpus_table(spark, sf_dir, "documents"), labels)
-    return quality.score(docs, weights, docs.columns).where(F.col("score") >= quality.GOOD).select(*docs.columns)
+    score = quality.scorer(spark, quality.train(corpus_table(spark, sf_dir, "documents"), labels))
+    return docs.where(score("text") >= quality.GOOD)
 
 
 def distinct_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ every score is 0.5; repeated rows are scored alike.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,8 @@ BITS = 18
 # Most labelled documents that the model is fitted on.
 SAMPLE = 20_000
 EPOCHS = 3
+# Fitting keeps an n-gram's index and its count in a text in one 32-bit number, so counts end here.
+MOST_COUNTED = (1 << (32 - BITS)) - 1
 # Step size, its smoothing, and the L1 and L2 penalties of FTRL-proximal.
 ALPHA, BETA, L1, L2 = 0.3, 1.0, 0.3, 1.0
 # Score from which a document counts as good.
@@ -62,9 +64,8 @@ def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for i in range(len(offsets) - 1):
                 found, count = np.unique(index[bounds[i]:bounds[i + 1]], return_counts=True)
                 known = found < 1 << BITS
-                x = count[known] / np.sqrt(max(1, bounds[i + 1] - bounds[i]))
-                rows.append((np.append(found[known], (1 << BITS) + 1).astype(np.int32),
-                             np.append(x, 1.0).astype(np.float32), float(labels[at + i])))
+                packed = found[known] | np.minimum(count[known], MOST_COUNTED) << BITS
+                rows.append((packed.astype(np.uint32), max(1, bounds[i + 1] - bounds[i]), float(labels[at + i])))
     z, n = np.zeros((1 << BITS) + 2), np.zeros((1 << BITS) + 2)
 
     def weights(index):
@@ -74,7 +75,9 @@ def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     order = np.random.default_rng(1)
     for _ in range(EPOCHS):
         for r in order.permutation(len(rows)):
-            index, x, label = rows[r]
+            packed, size, label = rows[r]
+            index = np.append(packed & ((1 << BITS) - 1), (1 << BITS) + 1)
+            x = np.append((packed >> BITS) / np.sqrt(size), 1.0).astype(np.float32)
             w = weights(index)
             g = (1 / (1 + np.exp(-np.clip(w @ x, -30, 30))) - label) * x
             more = n[index] + g * g
@@ -98,23 +101,20 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> np.ndarra
     return table
 
 
-def score(docs: DataFrame, weights: np.ndarray, columns: list[str]) -> DataFrame:
-    """``columns`` of ``docs`` with the ``score`` of their ``text``."""
-    held = docs.sparkSession.sparkContext.broadcast(weights.astype(np.float32))
-    kept = docs.select(*columns, F.col("text").alias("_text"))
+def scorer(spark: SparkSession, weights: np.ndarray) -> Callable[[Column | str], Column]:
+    """A function that scores a text column with ``weights``. Only the text goes to Python, and only the score comes back."""
+    held = spark.sparkContext.broadcast(weights.astype(np.float32))
 
-    def scored(batches):
-        w = held.value
-        for batch in batches:
-            out = np.zeros(batch.num_rows)
-            for at, offsets, data in text_blocks(batch.column(len(columns))):
-                index, bounds = ngrams(data, offsets)
-                margin = sums_by_text(w[index].astype(np.float64), bounds) / np.sqrt(np.maximum(1, np.diff(bounds)))
-                out[at:at + len(margin)] = 1 / (1 + np.exp(-np.clip(margin + w[-1], -30, 30)))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(out)], [*columns, "score"])
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        w, out = held.value, np.zeros(len(texts))
+        for at, offsets, data in text_blocks(texts):
+            index, bounds = ngrams(data, offsets)
+            margin = sums_by_text(w[index].astype(np.float64), bounds) / np.sqrt(np.maximum(1, np.diff(bounds)))
+            out[at:at + len(margin)] = 1 / (1 + np.exp(-np.clip(margin + w[-1], -30, 30)))
+        return pa.array(out)
 
-    schema = docs.select(*columns).schema.add("score", "double")
-    return kept.mapInArrow(scored, schema)
+    return score
 
 
 def held_out() -> Column:
@@ -126,5 +126,6 @@ def corpus_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, learnt from the labelled ones that are not held out."""
     docs = corpus_table(spark, folder, "documents")
     labels = corpus_table(spark, folder, "labels").where(~held_out()).select("doc_id", F.col("quality").alias("label"))
-    return score(docs, train(docs, labels), ["doc_id"]).select(
-        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
+    score = scorer(spark, train(docs, labels))
+    return docs.select("doc_id", held_out().alias("held_out"), score("text").alias("score")).withColumn(
+        "predicted", (F.col("score") >= GOOD).cast("int"))

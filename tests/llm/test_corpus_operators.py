@@ -174,7 +174,8 @@ def test_quality_learns(spark):
     texts = [(i, invented(i, 60) if i % 2 else " ".join(w + "%%%" for w in invented(i, 60).split())) for i in range(200)]
     table = spark.createDataFrame([*texts, (500, None), (501, "")], "doc_id bigint, text string")
     labels = spark.createDataFrame([(i, i % 2) for i in range(100)] + [(3, None), (999, 1)], "doc_id bigint, label int")
-    got = {r["doc_id"]: r["score"] for r in quality.score(table, quality.train(table, labels), ["doc_id"]).collect()}
+    got = {r["doc_id"]: r["score"] for r in table.select(
+        "doc_id", quality.scorer(spark, quality.train(table, labels))("text").alias("score")).collect()}
     assert all((got[i] > 0.5) == bool(i % 2) for i in range(100, 200)) and got[500] == got[501]
 
 
@@ -200,7 +201,7 @@ def test_empty_tables(spark, empty):
     for result in (byte_repeats.cut_repeats(empty), word_repeats.cut_passages(empty), lines.without_repeated_lines(empty),
                    simhash.near_duplicates(empty), decontamination.leaks(empty, none),
                    mixing.mix_sources(sizes, mixing.source_targets(sizes)),
-                   quality.score(empty, quality.train(empty, labels), ["doc_id"]),
+                   empty.select(quality.scorer(spark, quality.train(empty, labels))("text")),
                    language_model.score(empty, F.lit(True)),
                    urls.filter_urls(spark.createDataFrame([], "page_id bigint, url string, html string")),
                    search.top_k(spark.createDataFrame([], "vec_id bigint, v array<bigint>"), F.lit(True))):
