@@ -94,9 +94,11 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> np.ndarra
     chosen = (labels.where(F.col("label").isNotNull()).select("doc_id", F.col("label").cast("double").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(sample))
     # At most ``sample`` rows of two numbers.
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label")
     table = np.zeros((1 << BITS) + 2)
-    found = texts.repartition(1).mapInArrow(fit, "index bigint, weight double").toArrow()
+    # In a fixed order, so that every run learns the same weights.
+    ordered = texts.repartition(1).sortWithinPartitions("doc_id", "label", "text")
+    found = ordered.mapInArrow(fit, "index bigint, weight double").toArrow()
     table[found.column("index").to_numpy()] = found.column("weight").to_numpy()
     return table
 
