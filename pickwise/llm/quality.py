@@ -30,8 +30,6 @@ BITS = 18
 # Most labelled documents that the model is fitted on.
 SAMPLE = 20_000
 EPOCHS = 3
-# Fitting keeps an n-gram's index and its count in a text in one 32-bit number, so counts end here.
-MOST_COUNTED = (1 << (32 - BITS)) - 1
 # Step size, its smoothing, and the L1 and L2 penalties of FTRL-proximal.
 ALPHA, BETA, L1, L2 = 0.3, 1.0, 0.3, 1.0
 # Score from which a document counts as good.
@@ -64,8 +62,8 @@ def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for i in range(len(offsets) - 1):
                 found, count = np.unique(index[bounds[i]:bounds[i + 1]], return_counts=True)
                 known = found < 1 << BITS
-                packed = found[known] | np.minimum(count[known], MOST_COUNTED) << BITS
-                rows.append((packed.astype(np.uint32), max(1, bounds[i + 1] - bounds[i]), float(labels[at + i])))
+                rows.append((found[known].astype(np.uint32), count[known].astype(np.uint32),
+                             max(1, bounds[i + 1] - bounds[i]), float(labels[at + i])))
     z, n = np.zeros((1 << BITS) + 2), np.zeros((1 << BITS) + 2)
 
     def weights(index):
@@ -75,9 +73,9 @@ def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     order = np.random.default_rng(1)
     for _ in range(EPOCHS):
         for r in order.permutation(len(rows)):
-            packed, size, label = rows[r]
-            index = np.append(packed & ((1 << BITS) - 1), (1 << BITS) + 1)
-            x = np.append((packed >> BITS) / np.sqrt(size), 1.0).astype(np.float32)
+            found, count, size, label = rows[r]
+            index = np.append(found, np.uint32((1 << BITS) + 1))
+            x = np.append(count / np.sqrt(size), 1.0).astype(np.float32)
             w = weights(index)
             g = (1 / (1 + np.exp(-np.clip(w @ x, -30, 30))) - label) * x
             more = n[index] + g * g

@@ -179,6 +179,15 @@ def test_quality_learns(spark):
     assert all((got[i] > 0.5) == bool(i % 2) for i in range(100, 200)) and got[500] == got[501]
 
 
+def test_quality_learns_from_full_counts(spark):
+    """Texts that differ only in how often they repeat their words, each many thousand times."""
+    table = spark.createDataFrame([(1, "a " * 30_000 + "b " * 20_000), (2, "a " * 20_000 + "b " * 30_000)], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id bigint, label int")
+    got = {r["doc_id"]: r["score"] for r in table.select(
+        "doc_id", quality.scorer(spark, quality.train(table, labels))("text").alias("score")).collect()}
+    assert got[1] > 0.6 and got[2] < 0.4
+
+
 def test_language_model(spark, docs, rows):
     got = language_model.score(docs, F.col("doc_id") != 3).collect()
     counts, texts = Counter(), 0
