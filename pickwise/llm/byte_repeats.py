@@ -1,11 +1,11 @@
-"""Suffix-array deduplication: cut byte strings that occurred before.
+"""Deduplication of byte strings: cut byte strings that occurred before.
 
 Every byte that lies in a ``LENGTH``-byte string which also starts earlier (in a document
 with a smaller id, or earlier in the same one) is removed. Strings are compared on the
 input, so what is left doesn't depend on an order of removal, and never across documents.
 
-Suffixes are ranked by prefix doubling in ``repeats``: sorted by a first stretch, then only
-those that are still tied by longer ones, until they are unique or ``LENGTH`` bytes agree.
+Repeats are found by the search in ``repeats``, which compares hashed stretches around sampled
+places of each window instead of sorting all suffixes.
 
 Defined results: null counts as an empty text; texts shorter than ``LENGTH`` stay whole;
 rows that repeat an id are versions of one document, and what is cut is cut in each;

@@ -3,10 +3,8 @@
 Every word in a window of ``LENGTH`` consecutive words that also starts anywhere else is
 removed, all occurrences alike. Windows are judged on the input.
 
-The search in ``repeats`` walks down a suffix tree that is partitioned by prefixes: suffixes
-with a common prefix form a group small enough for one task, groups with several
-continuations are split by longer prefixes, and nodes ``LENGTH`` words deep with more than
-one suffix are the repeats.
+Repeats are found by the search in ``repeats``, which groups hashed stretches around sampled
+places of each window and splits only groups that are still undecided.
 
 Defined results: null counts as a text without words; texts shorter than ``LENGTH`` words
 stay whole; rows that repeat an id are versions of one document, and what is cut is cut in
