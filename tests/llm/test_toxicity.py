@@ -44,8 +44,8 @@ def test_unseen_texts_are_told_apart(spark, weights):
 def test_texts_without_ngrams_score_by_the_bias(spark, weights):
     score = toxicity.scorer(spark, weights)
     rows = [(None,), ("",), ("a",)]
-    got = {r[0] for r in spark.createDataFrame(rows, "text string").select(score("text")).collect()}
-    assert got == {pytest.approx(1 / (1 + np.exp(-weights[-1])))}
+    got = [r[0] for r in spark.createDataFrame(rows, "text string").select(score("text")).collect()]
+    assert got == pytest.approx([1 / (1 + np.exp(-weights[-1]))] * 3)
 
 
 def test_without_both_labels_scores_are_even(spark):
