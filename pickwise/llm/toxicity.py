@@ -6,9 +6,11 @@ of clean ones; the logarithm of that ratio is the slot's value wherever it occur
 logistic regression on these values then learns how far to trust each of them, so
 n-grams that only happen to lean one way do not add up over a long text.
 
-Both the ratios and the regression take in every labelled text. A slot counts only if
-it was seen in ``LEAST_TEXTS`` labelled texts and leans clearly one way; the few slots
-that remain are all that the regression sees of a text, and all that is collected.
+A slot counts only if it was seen in ``LEAST_TEXTS`` labelled texts and leans clearly
+one way; the few slots that remain are all that the regression sees of a text, and all
+that is collected. The model is fitted on about ``SAMPLE`` labelled documents at most,
+chosen by a hash of their id, so that labels can go to the texts instead of shuffling
+these; scoring reads every document and needs no shuffle.
 
 Defined results: null and empty texts hold no n-gram and score by the bias alone;
 labels that are null or whose document is missing are ignored, repeated ones count each
@@ -31,6 +33,8 @@ from pickwise.llm.tables import corpus_table, stored
 from pickwise.llm.text import BYTE_CODES, LOWER, text_blocks
 
 BITS = 18
+# Labelled documents that the model is fitted on, about. Where there are fewer, it takes them all.
+SAMPLE = 200_000
 # Lengths of the character n-grams.
 LENGTHS = (3, 4, 5)
 # Labelled texts that must hold a slot, and the log-count ratio it must reach, to be a feature.
@@ -104,10 +108,13 @@ def log_count_ratios(texts: DataFrame, toxic: int, clean: int) -> np.ndarray:
     return ratios
 
 
-def train(docs: DataFrame, labels: DataFrame) -> np.ndarray:
+def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> np.ndarray:
     """The weight of each slot, the bias as the last, learnt from ``labels`` (``doc_id, label``) of ``docs``."""
     known = labels.where(F.col("label").isin(0, 1)).select("doc_id", F.col("label").cast("double").alias("label"))
-    texts = docs.select("doc_id", "text").join(known, "doc_id").select("text", "label")
+    share = min(1.0, sample / max(1, known.count()))
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    # About ``sample`` rows of two numbers.
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
     count = dict(texts.groupBy("label").count().collect())
     weights = np.zeros((1 << BITS) + 1)
     if len(count) < 2:
