@@ -25,9 +25,12 @@ def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
-def read_ratings(spark: SparkSession, path: str) -> DataFrame:
-    """The rating table: ``userId, productId, score, timestamp``."""
-    return read_table(spark, path, schemas.RATING)
+def read_ratings(spark: SparkSession, path: str, schema=schemas.RATING, fmt: str = "parquet",
+                 options: dict[str, str] | None = None) -> DataFrame:
+    """The rating table: ``userId, productId, score, timestamp``, with what streams have appended to it."""
+    # Appended batches lie in folders of their own below the table's first files.
+    reader = spark.read.format(fmt).options(**(options or {})).option("recursiveFileLookup", True)
+    return reader.schema(schema).load(path)
 
 
 def read_factors(spark: SparkSession, path: str) -> DataFrame:

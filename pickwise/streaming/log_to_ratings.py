@@ -53,7 +53,10 @@ def forward_batch(out_dir: str, kafka: dict[str, str] | None = None):
             common.write_batch(messages, f"{out_dir}/{MESSAGES}", batch_id)
             common.write_batch(rejects, f"{out_dir}/{REJECTS}", batch_id)
             if kafka:
-                (messages.select(F.col("key"), F.col("payload").alias("value"))
+                # A batch that is retried publishes again; readers know a message by its log position.
+                position = F.array(*[F.struct(F.lit(c).alias("key"), F.col(c).cast("string").cast("binary").alias("value"))
+                                     for c in KEY_COLUMNS])
+                (messages.select("key", F.col("payload").alias("value"), position.alias("headers"))
                  .write.format("kafka").options(**kafka).save())
         finally:
             batch.unpersist()
@@ -92,6 +95,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--rating-topic", default="recommender")
     parser.add_argument("--out", required=True)
     parser.add_argument("--checkpoint", required=True)
+    parser.add_argument("--replay-horizon", help="forget records after this time, such as '1 day'; "
+                                                 "a later replay would be published again")
     parser.add_argument("--once", action="store_true", help="process what is available, then stop")
     args = parser.parse_args(argv)
     spark = build_session("pickwise-log-to-ratings")
@@ -100,7 +105,8 @@ def main(argv: list[str] | None = None) -> None:
         kafka = {"kafka.bootstrap.servers": args.kafka_servers, "topic": args.rating_topic}
     else:
         stream, kafka = common.file_log_stream(spark, args.log), None
-    query = start_forwarding(stream, args.out, args.checkpoint, available_now=args.once, kafka=kafka)
+    query = start_forwarding(stream, args.out, args.checkpoint, available_now=args.once,
+                             replay_horizon=args.replay_horizon, kafka=kafka)
     query.awaitTermination()
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import random
 
@@ -9,10 +10,12 @@ import pyarrow.parquet as pq
 import pytest
 from conftest import assert_same, duck, duck_rows, rows
 
-from pickwise.operators import neighbors
+from pickwise.operators import neighbors, realtime
 from pickwise.sources.tables import read_neighbor_lists, read_ratings, read_table
 from pickwise import schemas
-from pickwise.streaming import common, live, log_to_ratings, stats
+from pickwise.plans.events import REJECTED_RATING_EVENTS_SQL
+from pickwise.sources.history import LOGGED_RATING, append_batch
+from pickwise.streaming import common, live, log_to_ratings, ratings_to_history, stats, user_state
 
 
 def test_log_to_ratings_matches_sql(spark, sf001):
@@ -75,21 +78,24 @@ def test_upkeep_batches_order_and_restart_keep_each_event_once(spark, sf001, tmp
     source = tmp_path / "log"
     source.mkdir()
     pieces = _split_log(sf001, str(source), 6, seed=11)
-    out, checkpoint = str(tmp_path / "out"), str(tmp_path / "ck")
+    out, checkpoint, table = str(tmp_path / "out"), str(tmp_path / "ck"), str(tmp_path / "Rating")
+    stored.write.parquet(table)
     for path, part in pieces[:3]:
         pq.write_table(part, path)
     stream = common.file_log_stream(spark, str(source), max_files_per_trigger=1)
-    common.run_to_end(live.start_upkeep(stream, out, checkpoint, available_now=True))
+    common.run_to_end(live.start_upkeep(stream, table, out, checkpoint, available_now=True))
     for path, part in pieces[3:]:
         pq.write_table(part, path)
     stream = common.file_log_stream(spark, str(source), max_files_per_trigger=2)
-    common.run_to_end(live.start_upkeep(stream, out, checkpoint, available_now=True))
-    events = common.read_batches(spark, f"{out}/{live.EVENTS}", live.EVENT_SCHEMA)
+    common.run_to_end(live.start_upkeep(stream, table, out, checkpoint, available_now=True))
+    assert read_ratings(spark, table).exceptAll(stored).count() == read_ratings(spark, table).count() - stored.count()
+    events = read_ratings(spark, table, LOGGED_RATING).where("log_offset IS NOT NULL")
     assert events.count() == events.dropDuplicates(["log_partition", "log_offset"]).count()
     assert events.dropDuplicates(["log_partition", "log_offset"]).count() == duck(sf001).execute(
         f"SELECT count(*) FROM ({live.PARSE_RATING_EVENTS_SQL})").fetchone()[0]
-    # The recent-ratings state query, fed in a different batching, gives the active users' history.
-    from pickwise.streaming import user_state
+    # The recent-ratings state query, fed in a different batching, gives the active users' history,
+    # also when it starts from a table that has the events already.
+    stored = live.stored_ratings(spark, table)
     stream = common.file_log_stream(spark, str(source), max_files_per_trigger=3)
     common.run_to_end(user_state.start_history(stream, stored, out, str(tmp_path / "ck-history"), available_now=True))
     got = rows(live.read_active_history(spark, out), ["userId", "pos", "productId", "score", "timestamp"])
@@ -100,18 +106,17 @@ def test_replayed_batch_changes_nothing(spark, sf0001, tmp_path):
     log = read_table(spark, f"{sf0001}/app_log.parquet", schemas.LOG_RECORD)
     from pickwise.sources.logs import once_per_record, rating_records
     batch = once_per_record(rating_records(log))
-    out = str(tmp_path / "out")
-    step = live.upkeep_batch(out)
+    out, table = str(tmp_path / "out"), str(tmp_path / "Rating")
+    step = live.upkeep_batch(table, out)
     step(batch, 0)
-    events = rows(live.read_events(spark, out))
+    events = rows(read_ratings(spark, table, LOGGED_RATING))
     rejects = common.read_batches(spark, f"{out}/{live.REJECTS}", live.REJECT_SCHEMA).count()
     step(batch, 0)
-    assert rows(live.read_events(spark, out)) == events
+    assert rows(read_ratings(spark, table, LOGGED_RATING)) == events
     assert common.read_batches(spark, f"{out}/{live.REJECTS}", live.REJECT_SCHEMA).count() == rejects
 
 
 def test_stateful_scorer_batches_restart_and_replays(spark, sf001, tmp_path):
-    from pickwise.streaming import user_state
     stored = read_ratings(spark, f"{sf001}/rating_history.parquet")
     lists = read_neighbor_lists(spark, f"{sf001}/neighbor_lists.parquet")
     edge_table = neighbors.edges(lists)
@@ -178,10 +183,8 @@ def test_forwarding_restart_publishes_each_record_once(spark, sf001, tmp_path):
 
 @pytest.mark.parametrize("as_processed", [False, True])
 def test_worked_example_through_the_stream(spark, tmp_path, as_processed):
-    import datetime
     import math
 
-    from pickwise.streaming import user_state
     sims = [(1, 2, 0.9), (1, 3, 0.8), (1, 4, 0.7), (1, 5, 0.65), (2, 10, 0.9), (2, 11, 0.7), (2, 12, 0.8),
             (2, 13, 0.75), (3, 10, 0.6)]
     lists = {}
@@ -209,8 +212,23 @@ def test_worked_example_through_the_stream(spark, tmp_path, as_processed):
         assert got[0][1] == pytest.approx(3.035 + math.log10(3) - math.log10(2))
 
 
+def test_neighbours_without_a_similarity_come_last(spark, tmp_path):
+    lists = spark.createDataFrame([(1, [(2, None), (3, 0.9)]), (3, [(1, 0.9)]), (2, [(1, 0.7)])], schemas.NEIGHBOR_LIST)
+    # Made-up log record: user 7 rates product 1.
+    spark.createDataFrame([(0, 1, datetime.datetime(2019, 12, 1), "INFO PRODUCT_RATING_PREFIX:7|1|4.0|200")],
+                          schemas.LOG_RECORD).write.parquet(str(tmp_path / "log"))
+    history = spark.createDataFrame([(7, 1, 4.0, 200)], schemas.RATING)
+    out = str(tmp_path / "out")
+    common.run_to_end(user_state.start_scoring(
+        common.file_log_stream(spark, str(tmp_path / "log")), history.limit(0), lists, neighbors.edges(lists), out,
+        str(tmp_path / "ck"), available_now=True))
+    (row,) = live.read_live_lists(spark, out, None).collect()
+    scored = realtime.score_latest(history, neighbors.edges(lists)).orderBy("rank").collect()
+    assert [(e["productId"], e["score"]) for e in row["recs"]] == [(r["productId"], r["score"]) for r in scored]
+    assert len(scored) == 2
+
+
 def test_compaction_keeps_the_live_table(spark, sf001, tmp_path):
-    from pickwise.streaming import user_state
     stored = read_ratings(spark, f"{sf001}/rating_history.parquet")
     lists = read_neighbor_lists(spark, f"{sf001}/neighbor_lists.parquet")
     previous = read_table(spark, f"{sf001}/live_recs.parquet", schemas.USER_RECS)
@@ -231,3 +249,50 @@ def test_compaction_keeps_the_live_table(spark, sf001, tmp_path):
     assert_same(_flat(got), _flat(duck_rows(duck(sf001), live.STREAM_RECOMMENDATIONS_SQL)))
     live.compact_live_lists(spark, out, previous)
     assert rows(live.read_live_lists(spark, out, previous), ["userId", "recs"]) == got
+
+
+def test_rating_topic_appends_each_message_once(spark, sf001, tmp_path):
+    table, checkpoint, topic = (str(tmp_path / name) for name in ("Rating", "ck", "topic"))
+    read_ratings(spark, f"{sf001}/rating_history.parquet").write.parquet(table)
+    source, pieces = _replay_source(sf001, tmp_path, seed=13)
+    for cut in (3, len(pieces)):
+        for path, part in pieces[:cut]:
+            if not os.path.exists(path):
+                pq.write_table(part, path)
+        # The forwarding job starts over each time, so earlier messages are published again.
+        log = common.file_log_stream(spark, str(source), max_files_per_trigger=1)
+        common.run_to_end(log_to_ratings.start_forwarding(log, topic, str(tmp_path / f"ck-{cut}"), available_now=True))
+        messages = ratings_to_history.file_rating_stream(spark, f"{topic}/{log_to_ratings.MESSAGES}", 2)
+        common.run_to_end(ratings_to_history.start_appending(messages, table, str(tmp_path / "rejects"), checkpoint,
+                                                             available_now=True))
+    # Read as the batch jobs do, so statistics and a retrain see the streamed ratings.
+    assert_same(rows(read_ratings(spark, table)),
+                duck_rows(duck(sf001), ratings_to_history.STREAM_RATINGS_TO_HISTORY_SQL))
+    rejected = common.read_batches(spark, str(tmp_path / "rejects"), live.REJECT_SCHEMA)
+    assert rejected.count() == duck(sf001).execute(
+        f"SELECT count(*) FROM ({REJECTED_RATING_EVENTS_SQL}) WHERE payload <> ''").fetchone()[0]
+
+
+def test_a_batch_written_again_replaces_itself(spark, tmp_path):
+    table = str(tmp_path / "Rating")
+    stored = spark.createDataFrame([(1, 2, 3.0, 4)], schemas.RATING)
+    stored.write.parquet(table)
+    # Made-up events, two of them with equal ratings.
+    events = spark.createDataFrame([(5, 6, 1.0, 7, 0, 1), (5, 6, 1.0, 7, 0, 2)], LOGGED_RATING)
+    for batch in (0, 1, 1):
+        append_batch(events, table, "test", batch)
+    append_batch(events.limit(1), table, "other", 1)
+    assert rows(read_ratings(spark, table)) == [(1, 2, 3.0, 4)] + [(5, 6, 1.0, 7)] * 5
+
+
+def test_kafka_messages_are_known_by_their_log_position(spark):
+    def header(name, value):
+        return {"key": name, "value": str(value).encode()}
+
+    records = spark.createDataFrame([
+        (b"1|2|3.0|4", 3, 10, datetime.datetime(2020, 1, 1), [header("log_partition", 7), header("log_offset", 99)]),
+        (b"1|2|3.0|4", 3, 11, datetime.datetime(2020, 1, 1), None),
+        (None, 0, 12, datetime.datetime(2020, 1, 1), [header("trace", "x")]),
+    ], "value binary, partition int, offset bigint, timestamp timestamp, headers array<struct<key:string,value:binary>>")
+    got = ratings_to_history.topic_messages(records).select("log_partition", "log_offset", "payload").collect()
+    assert [tuple(r) for r in got] == [(7, 99, "1|2|3.0|4"), (-4, 11, "1|2|3.0|4"), (-1, 12, "")]
