@@ -169,9 +169,8 @@ def _solve(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return np.linalg.lstsq(a, b, rcond=None)[0]
 
 
-def fold_in(ratings: DataFrame, product_factors: DataFrame, reg_param: float = REG_PARAM,
-            heavy_rows: int = HEAVY_ROWS) -> DataFrame:
-    """``userId, features``: each user's vector from their scored ratings of products with vectors."""
+def _arranged(ratings: DataFrame, product_factors: DataFrame, heavy_rows: int) -> DataFrame:
+    """Scored ratings with their product's vector, sorted by user; heavy users are split by ``salt``."""
     scored = ratings.where(F.col("score").isNotNull()).select("userId", "productId", "score", "timestamp")
     parts = (scored.groupBy("userId").agg(F.count(F.lit(1)).alias("_n"))
              .where(F.col("_n") > heavy_rows)
@@ -183,9 +182,49 @@ def fold_in(ratings: DataFrame, product_factors: DataFrame, reg_param: float = R
                     F.when(F.col("_parts").isNotNull(),
                            F.pmod(F.xxhash64("productId", "score", "timestamp"), F.col("_parts")))
                     .otherwise(F.lit(0)).cast("bigint").alias("salt")))
-    arranged = rows.repartition("userId", "salt").sortWithinPartitions("userId", "salt")
-    level = arranged.mapInArrow(_rows_kernel(reg_param), _LEVEL_SCHEMA)
+    return rows.repartition("userId", "salt").sortWithinPartitions("userId", "salt")
+
+
+def fold_in(ratings: DataFrame, product_factors: DataFrame, reg_param: float = REG_PARAM,
+            heavy_rows: int = HEAVY_ROWS) -> DataFrame:
+    """``userId, features``: each user's vector from their scored ratings of products with vectors."""
+    level = _arranged(ratings, product_factors, heavy_rows).mapInArrow(_rows_kernel(reg_param), _LEVEL_SCHEMA)
     solved = level.where(F.col("features").isNotNull()).select("userId", "features")
     split_parts = (level.where(F.col("features").isNull()).select("userId", "gram", "rhs", "n")
                    .repartition("userId").sortWithinPartitions("userId"))
     return solved.unionByName(split_parts.mapInArrow(_solve_kernel(reg_param), _RESULT_SCHEMA))
+
+
+class Sums:
+    """What a user's vector is solved from, as one row of numbers that adds up over ratings.
+
+    It holds the number of ratings, then ``V^T s``, then ``V^T V``.
+    """
+
+    @staticmethod
+    def of(vectors: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """The sums of ratings with these product vectors (one a row) and scores."""
+        return np.concatenate([[len(scores)], vectors.T @ scores, (vectors.T @ vectors).ravel()])
+
+    @staticmethod
+    def solve(sums: np.ndarray, reg_param: float = REG_PARAM) -> np.ndarray:
+        """The vector that fits best, as in ``fold_in``."""
+        dim = int(np.sqrt(len(sums) - 1))
+        return _solve(sums[1 + dim:].reshape(dim, dim) + reg_param * sums[0] * np.eye(dim), sums[1:1 + dim])
+
+
+def user_sums(ratings: DataFrame, product_factors: DataFrame, heavy_rows: int = HEAVY_ROWS) -> DataFrame:
+    """``userId, parts``: each user's ``Sums`` as bytes, in several parts to add for over ``heavy_rows`` ratings."""
+    def pack(batches):
+        for batch in batches:
+            if batch.num_rows:
+                rhs, gram = (batch.column(c).flatten().to_numpy().reshape(batch.num_rows, -1) for c in ("rhs", "gram"))
+                rows = np.column_stack([batch.column("n").to_numpy(), rhs, gram])
+                packed = pa.array([row.tobytes() for row in rows], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column("userId"), packed], ["userId", "sums"])
+
+    # Rows marked as salted are summed but not solved.
+    level = _arranged(ratings, product_factors, heavy_rows).withColumn("salted", F.lit(True)).mapInArrow(
+        _rows_kernel(REG_PARAM), _LEVEL_SCHEMA)
+    return (level.select("userId", "gram", "rhs", "n").mapInArrow(pack, "userId bigint, sums binary")
+            .groupBy("userId").agg(F.collect_list("sums").alias("parts")))
