@@ -9,9 +9,12 @@ import random
 import pyarrow.parquet as pq
 import pytest
 from conftest import assert_same, duck, duck_rows, rows
+from pyspark.sql import functions as F
 
 from pickwise.operators import neighbors, realtime
+from pickwise.sources.logs import KEY_COLUMNS, once_per_record, rating_events, rating_records
 from pickwise.sources.tables import read_neighbor_lists, read_ratings, read_table
+from pickwise.streaming.list_releases import ListReleases
 from pickwise import schemas
 from pickwise.plans.events import REJECTED_RATING_EVENTS_SQL
 from pickwise.sources.history import LOGGED_RATING, append_batch
@@ -104,7 +107,6 @@ def test_upkeep_batches_order_and_restart_keep_each_event_once(spark, sf001, tmp
 
 def test_replayed_batch_changes_nothing(spark, sf0001, tmp_path):
     log = read_table(spark, f"{sf0001}/app_log.parquet", schemas.LOG_RECORD)
-    from pickwise.sources.logs import once_per_record, rating_records
     batch = once_per_record(rating_records(log))
     out, table = str(tmp_path / "out"), str(tmp_path / "Rating")
     step = live.upkeep_batch(table, out)
@@ -118,8 +120,7 @@ def test_replayed_batch_changes_nothing(spark, sf0001, tmp_path):
 
 def test_stateful_scorer_batches_restart_and_replays(spark, sf001, tmp_path):
     stored = read_ratings(spark, f"{sf001}/rating_history.parquet")
-    lists = read_neighbor_lists(spark, f"{sf001}/neighbor_lists.parquet")
-    edge_table = neighbors.edges(lists)
+    lists = ListReleases(spark, f"{sf001}/neighbor_lists.parquet")
     previous = read_table(spark, f"{sf001}/live_recs.parquet", schemas.USER_RECS)
     source = tmp_path / "log"
     source.mkdir()
@@ -130,12 +131,12 @@ def test_stateful_scorer_batches_restart_and_replays(spark, sf001, tmp_path):
     for path, part in pieces[:2]:
         pq.write_table(part, path)
     stream = common.file_log_stream(spark, str(source), max_files_per_trigger=1)
-    common.run_to_end(user_state.start_scoring(stream, stored, lists, edge_table, out, checkpoint,
+    common.run_to_end(user_state.start_scoring(stream, stored, lists, out, checkpoint,
                                                available_now=True))
     for path, part in pieces[2:]:
         pq.write_table(part, path)
     stream = common.file_log_stream(spark, str(source), max_files_per_trigger=2)
-    common.run_to_end(user_state.start_scoring(stream, stored, lists, edge_table, out, checkpoint,
+    common.run_to_end(user_state.start_scoring(stream, stored, lists, out, checkpoint,
                                                available_now=True))
     got = rows(live.read_live_lists(spark, out, previous), ["userId", "recs"])
     assert_same(_flat(got), _flat(duck_rows(duck(sf001), live.STREAM_RECOMMENDATIONS_SQL)))
@@ -191,7 +192,7 @@ def test_worked_example_through_the_stream(spark, tmp_path, as_processed):
     for a, b, s in sims:
         lists.setdefault(a, []).append((b, s))
         lists.setdefault(b, []).append((a, s))
-    neighbor_lists = spark.createDataFrame(sorted(lists.items()), schemas.NEIGHBOR_LIST)
+    spark.createDataFrame(sorted(lists.items()), schemas.NEIGHBOR_LIST).write.parquet(str(tmp_path / "lists"))
     stored = spark.createDataFrame([(7, p, s, t) for t, (p, s) in enumerate(
         [(4, 1.0), (13, 4.5), (12, 2.0), (11, 3.0), (10, 5.0)], start=100)], schemas.RATING)
     # Made-up log record: user 7 rates product 1 with 4.0.
@@ -201,7 +202,7 @@ def test_worked_example_through_the_stream(spark, tmp_path, as_processed):
     log.coalesce(1).write.parquet(str(source))
     out = str(tmp_path / "out")
     stream = common.file_log_stream(spark, str(source))
-    common.run_to_end(user_state.start_scoring(stream, stored, neighbor_lists, neighbors.edges(neighbor_lists), out,
+    common.run_to_end(user_state.start_scoring(stream, stored, ListReleases(spark, str(tmp_path / "lists")), out,
                                                str(tmp_path / "ck"), available_now=True, as_processed=as_processed))
     (row,) = live.read_live_lists(spark, out, None).collect()
     got = [(e["productId"], e["score"]) for e in row["recs"]]
@@ -214,13 +215,14 @@ def test_worked_example_through_the_stream(spark, tmp_path, as_processed):
 
 def test_neighbours_without_a_similarity_come_last(spark, tmp_path):
     lists = spark.createDataFrame([(1, [(2, None), (3, 0.9)]), (3, [(1, 0.9)]), (2, [(1, 0.7)])], schemas.NEIGHBOR_LIST)
+    lists.write.parquet(str(tmp_path / "lists"))
     # Made-up log record: user 7 rates product 1.
     spark.createDataFrame([(0, 1, datetime.datetime(2019, 12, 1), "INFO PRODUCT_RATING_PREFIX:7|1|4.0|200")],
                           schemas.LOG_RECORD).write.parquet(str(tmp_path / "log"))
     history = spark.createDataFrame([(7, 1, 4.0, 200)], schemas.RATING)
     out = str(tmp_path / "out")
     common.run_to_end(user_state.start_scoring(
-        common.file_log_stream(spark, str(tmp_path / "log")), history.limit(0), lists, neighbors.edges(lists), out,
+        common.file_log_stream(spark, str(tmp_path / "log")), history.limit(0), ListReleases(spark, str(tmp_path / "lists")), out,
         str(tmp_path / "ck"), available_now=True))
     (row,) = live.read_live_lists(spark, out, None).collect()
     scored = realtime.score_latest(history, neighbors.edges(lists)).orderBy("rank").collect()
@@ -230,7 +232,7 @@ def test_neighbours_without_a_similarity_come_last(spark, tmp_path):
 
 def test_compaction_keeps_the_live_table(spark, sf001, tmp_path):
     stored = read_ratings(spark, f"{sf001}/rating_history.parquet")
-    lists = read_neighbor_lists(spark, f"{sf001}/neighbor_lists.parquet")
+    lists = ListReleases(spark, f"{sf001}/neighbor_lists.parquet")
     previous = read_table(spark, f"{sf001}/live_recs.parquet", schemas.USER_RECS)
     source = tmp_path / "log"
     source.mkdir()
@@ -241,7 +243,7 @@ def test_compaction_keeps_the_live_table(spark, sf001, tmp_path):
             if not os.path.exists(path):
                 pq.write_table(part, path)
         stream = common.file_log_stream(spark, str(source), max_files_per_trigger=1)
-        common.run_to_end(user_state.start_scoring(stream, stored, lists, neighbors.edges(lists), out, checkpoint,
+        common.run_to_end(user_state.start_scoring(stream, stored, lists, out, checkpoint,
                                                    available_now=True))
         if cut == 2:
             live.compact_live_lists(spark, out, previous)
@@ -296,3 +298,45 @@ def test_kafka_messages_are_known_by_their_log_position(spark):
     ], "value binary, partition int, offset bigint, timestamp timestamp, headers array<struct<key:string,value:binary>>")
     got = ratings_to_history.topic_messages(records).select("log_partition", "log_offset", "payload").collect()
     assert [tuple(r) for r in got] == [(7, 99, "1|2|3.0|4"), (-4, 11, "1|2|3.0|4"), (-1, 12, "")]
+
+
+def expected_after_release(spark, tables, new_lists, released):
+    """Lists of users with an event, scored in one go: with ``new_lists`` if any was logged from ``released`` on."""
+    log = read_table(spark, f"{tables}/app_log.parquet", schemas.LOG_RECORD)
+    times = log.dropDuplicates(KEY_COLUMNS).select(*KEY_COLUMNS, "log_time")
+    events = rating_events(log).join(times, KEY_COLUMNS)
+    columns = schemas.RATING.fieldNames()
+    history = read_ratings(spark, f"{tables}/rating_history.parquet").select(*columns).union(events.select(*columns))
+    users = events.groupBy("userId").agg(
+        F.max_by("productId", F.struct("timestamp", *KEY_COLUMNS)).alias("trigger"), F.max("log_time").alias("logged"))
+    new = F.col("logged") >= F.lit(released)
+    old_lists = read_neighbor_lists(spark, f"{tables}/neighbor_lists.parquet")
+    parts = [realtime.nest_lists(mine, realtime.score_triggers(
+        realtime.recent_ratings(history.join(mine, "userId", "left_semi")), mine.select("userId", "trigger"),
+        realtime.rated_pairs(history), neighbors.edges(lists)))
+        for mine, lists in ((users.where(~new), old_lists), (users.where(new), new_lists))]
+    return [rows(part, ["userId", "recs"]) for part in parts]
+
+
+def test_a_running_job_takes_up_released_lists(spark, sf0001, tmp_path):
+    released = datetime.datetime(2019, 12, 16)
+    lists = ListReleases(spark, f"{sf0001}/neighbor_lists.parquet", str(tmp_path / "releases"))
+    # The new lists are the old ones of other products.
+    new = str(tmp_path / "new")
+    read_neighbor_lists(spark, lists.first).selectExpr(
+        "lead(productId, 1, 0) OVER (ORDER BY productId) AS productId", "recs").write.parquet(new)
+    log = read_table(spark, f"{sf0001}/app_log.parquet", schemas.LOG_RECORD)
+    source, out = str(tmp_path / "log"), str(tmp_path / "out")
+    log.where(F.col("log_time") < F.lit(released)).coalesce(1).write.mode("append").parquet(source)
+    query = user_state.start_scoring(common.file_log_stream(spark, source), read_ratings(
+        spark, f"{sf0001}/rating_history.parquet"), lists, out, str(tmp_path / "ck"))
+    try:
+        query.processAllAvailable()
+        lists.publish(new, released)
+        log.where(F.col("log_time") >= F.lit(released)).coalesce(1).write.mode("append").parquet(source)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    before, after = expected_after_release(spark, sf0001, read_neighbor_lists(spark, new), released)
+    assert before and any(recs for _, recs in after)
+    assert_same(_flat(rows(live.read_live_lists(spark, out, None))), _flat(before + after))
