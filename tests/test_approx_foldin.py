@@ -97,3 +97,12 @@ def test_refresh_statistics_match_sql(spark, sf001, tmp_path):
     assert_same(got, duck_rows(duck(sf001), refresh.REFRESH_AFTER_UPLOAD_SQL))
     paths_again = refresh.run_refresh(spark, stored, lines, str(tmp_path), retrain=False)
     assert rows(statistics.read_statistics(spark, paths_again), ["productId", "count", "avg"]) == got
+
+
+def test_approx_top_k_sends_each_user_once(spark):
+    # Made-up vectors; user 3 has a positive score with one product only, wherever it is clustered.
+    users = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, [-1.0, 0.0])], schemas.FACTORS)
+    items = spark.createDataFrame([(i, [1.0 + i, 1.0]) for i in range(30)] + [(99, [-0.1, -1.0])], schemas.FACTORS)
+    got = approx.ivf_top_k(users, items, 5, clusters=8, probe_share=0.2)
+    assert "Join" not in got._jdf.queryExecution().optimizedPlan().toString()
+    assert [r["productId"] for r in got.collect() if r["userId"] == 3] == [99]
