@@ -97,6 +97,27 @@ def verified(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
             .select("b").distinct())
 
 
+def earlier_partners(sets: DataFrame, led: DataFrame, threshold: float) -> DataFrame:
+    """``a, b``: lines of ``sets`` that may be similar, ``a`` the earlier one; lines in ``led`` are never ``b``."""
+    marked = sets.join(led.withColumn("led", F.lit(1)), F.col("at") == F.col("b"), "left")
+    words = F.posexplode(F.slice("first", F.lit(1), F.col("prefix").cast("int"))).alias("place", "word")
+    postings = marked.select("at.doc_id", "at.line_no", "n", "sketch.*", F.coalesce("led", F.lit(0)).alias("led"), words)
+
+    def side(name: str) -> DataFrame:
+        return postings.select("word", *[F.col(c).alias(f"{name}_{c}") for c in postings.columns if c != "word"])
+
+    least = (F.col("a_n") + F.col("b_n")) * (threshold / (1 + threshold)) - 1e-9
+    most = F.least("a_place", "b_place") + F.least(F.col("a_n") - F.col("a_place"), F.col("b_n") - F.col("b_place"))
+    apart = sum(F.bit_count(F.col(f"a_{half}").bitwiseXOR(F.col(f"b_{half}"))) for half in ("odd", "even"))
+    a, b = (F.struct(F.col(f"{s}_doc_id").alias("doc_id"), F.col(f"{s}_line_no").alias("line_no")) for s in "ab")
+    # "b is not led", said with both sides: a filter on one side alone would give each side a shuffle of its own.
+    searching = F.col("a_led") + 2 * F.col("b_led") < 2
+    return (side("a").join(side("b"), "word").where(a < b).where(searching)
+            .where(F.least("a_n", "b_n") >= F.greatest("a_n", "b_n") * threshold - 1e-9)
+            .where(most >= least).where(F.col("a_n") + F.col("b_n") - apart >= 2 * least)
+            .select(a.alias("a"), b.alias("b")).distinct())
+
+
 def removed_lines(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """``doc_id, line_no`` (from 0) of every line that an earlier line matches."""
     docs = docs.select("doc_id", "text")
@@ -123,21 +144,7 @@ def removed_lines(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
                           .select("a", F.col("at").alias("b")), docs, threshold), "led-lines")
 
     # The others look for any earlier partner.
-    def postings(rows: DataFrame, side: str) -> DataFrame:
-        words = F.posexplode(F.slice("first", F.lit(1), F.col("prefix").cast("int"))).alias("place", "word")
-        return rows.select("at.doc_id", "at.line_no", "n", "sketch.*", words).select(
-            "word", *[F.col(c).alias(f"{side}_{c}") for c in ("doc_id", "line_no", "n", "odd", "even", "place")])
-
-    others = sets.join(led, F.col("at") == F.col("b"), "left_anti")
-    least = (F.col("a_n") + F.col("b_n")) * (threshold / (1 + threshold)) - 1e-9
-    most = F.least("a_place", "b_place") + F.least(F.col("a_n") - F.col("a_place"), F.col("b_n") - F.col("b_place"))
-    apart = sum(F.bit_count(F.col(f"a_{half}").bitwiseXOR(F.col(f"b_{half}"))) for half in ("odd", "even"))
-    a, b = (F.struct(F.col(f"{s}_doc_id").alias("doc_id"), F.col(f"{s}_line_no").alias("line_no")) for s in "ab")
-    pairs = (postings(sets, "a").join(postings(others, "b"), "word").where(a < b)
-             .where(F.least("a_n", "b_n") >= F.greatest("a_n", "b_n") * threshold - 1e-9)
-             .where(most >= least).where(F.col("a_n") + F.col("b_n") - apart >= 2 * least)
-             .select(a.alias("a"), b.alias("b")).distinct())
-    found = verified(pairs, docs, threshold)
+    found = verified(earlier_partners(sets, led, threshold), docs, threshold)
     return copies.union(led).union(found).select("b.doc_id", "b.line_no")
 
 
