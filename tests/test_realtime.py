@@ -6,6 +6,7 @@ import math
 
 import pytest
 from conftest import assert_same, duck, duck_rows, rows
+from pyspark.sql import functions as F
 
 from pickwise import schemas
 from pickwise.operators import neighbors, realtime
@@ -55,6 +56,23 @@ def test_worked_example(spark):
     assert lists[8] == []
 
 
+def test_most_pairs_without_similarity_are_ruled_out_early(spark):
+    # Made-up edges: product p is similar to the next ten, and a rating of p + 5 is the only evidence for p.
+    strong = spark.createDataFrame([(p, p + i, 0.9) for p in range(200) for i in range(1, 11)],
+                                   "productId bigint, neighborId bigint, sim double")
+    candidates = spark.createDataFrame([(p, p) for p in range(250)], "userId bigint, productId bigint")
+    recent = spark.createDataFrame([(p, r, 4.0) for p in range(250) for r in [p + 5, *range(1000, 1020)]],
+                                   "userId bigint, productId bigint, score double")
+    sifted, plain = (realtime.candidate_evidence(candidates, recent, strong, sift=sift) for sift in (True, False))
+    assert rows(sifted) == rows(plain) and len(rows(sifted)) == 200
+    marks = realtime.neighbor_marks(strong.toDF("candidate", "recent", "sim"))
+    word, bit = realtime.mark_of(F.col("recent"))
+    kept = (recent.toDF("candidate", "recent", "score").join(marks, "candidate")
+            .where(F.get("marks", word).bitwiseAND(bit) != 0))
+    assert kept.where("recent = candidate + 5").count() == 200
+    assert kept.count() < 200 * 21 / 5
+
+
 def test_recent_window_keeps_21(spark):
     history = spark.createDataFrame([(1, p, 4.0, 1000 + p) for p in range(30)], schemas.RATING)
     recent = realtime.recent_ratings(history)
