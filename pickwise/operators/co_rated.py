@@ -14,9 +14,9 @@ work grows with the square of a user's products. No such pair is a row of its ow
   product only has to know which of them rated it. Products that the same hubs rated are
   alike to them, so the best few of each such class are all that can be needed.
 
-In the lists a product is a small number, dealt in the order of hubs, raters and id. Products
-with the same hubs and number of raters then follow each other, and a short table of these
-classes tells a block all it has to know about a partner.
+In the lists a product is a small number, dealt in the order of hubs, raters and id, to busy
+products last. Products with the same hubs and number of raters then follow each other, and a
+short table of these classes tells a block all it has to know about a partner.
 
 Similarities are ranked in whole numbers, so equal ones tie however they would round.
 """
@@ -239,12 +239,13 @@ def co_rated(ratings: DataFrame, count: int = COUNT) -> DataFrame:
         df.write.parquet(f"{work}/{name}")
         return spark.read.parquet(f"{work}/{name}")
 
-    rated = kept(ratings.select("userId", "productId").distinct(), "rated")
+    # A user's products stay together, so that counting them takes no second look at all pairs.
+    rated = kept(ratings.select("userId", "productId").repartition("userId").distinct(), "rated")
     users = rated.groupBy("userId").agg(F.count(F.lit(1)).alias("_n"))
     hubs = [row["userId"] for row in users.where("userId IS NOT NULL").orderBy(F.desc("_n"), "userId").limit(HUBS).collect()]
     bits = sum((F.when(F.col("userId") == user, 1 << k).otherwise(0) for k, user in enumerate(hubs)), F.lit(0))
     products = rated.groupBy("productId").agg(F.count(F.lit(1)).alias("raters"), F.bit_or(bits.cast("bigint")).alias("hubs"))
-    order = [F.col(c) for c in ("all", "hubs", "raters", "productId")]
+    order = [F.col("all"), F.col("raters") > BUSY, *[F.col(c) for c in ("hubs", "raters", "productId")]]
     products = kept(rank_in_sorted_groups(products.withColumn("all", F.lit(0)), "all", order, "product")
                     .withColumn("product", F.col("product") - 1).drop("all"), "products")
     # One row for each number of raters that occurs, and set of hubs.
@@ -253,16 +254,14 @@ def co_rated(ratings: DataFrame, count: int = COUNT) -> DataFrame:
     starts, raters, marks, n = (classes.column(c).to_numpy() for c in ("start", "raters", "hubs", "n"))
     blocks = max(spark.sparkContext.defaultParallelism, -(-int((raters * n).sum()) // BLOCK_ROWS))
 
-    busy = F.col("raters") > BUSY
-    numbered = (rated.where(~F.col("userId").isin(hubs)).join(products, "productId")
-                .select("userId", "product", busy.alias("busy")))
-    lists = numbered.groupBy("userId").agg(
-        F.collect_list("product").alias("products"),
-        F.collect_set(F.when(~F.col("busy"), F.col("product") % blocks)).alias("blocks"))
-    counted = (lists.select(F.explode("blocks").alias("block"), "products").repartitionById(blocks, F.col("block"))
+    first_busy = int(n[raters <= BUSY].sum())
+    numbered = rated.where(~F.col("userId").isin(hubs)).join(products, "productId").select("userId", "product")
+    lists = numbered.repartition("userId").groupBy("userId").agg(F.collect_list("product").alias("products"))
+    homes = F.array_distinct(F.transform(F.filter("products", lambda p: p < first_busy), lambda p: p % blocks))
+    counted = (lists.select(F.explode(homes).alias("block"), "products").repartitionById(blocks, F.col("block"))
                .mapInArrow(_Block(starts, raters, marks, int(n.sum()), blocks, count), "a bigint, b bigint, common bigint"))
-    if (raters > BUSY).sum():
-        both = busy_pairs(numbered.where("busy").select("userId", "product"))
+    if first_busy < n.sum():
+        both = busy_pairs(numbered.where(F.col("product") >= first_busy))
         counted = counted.union(both).union(both.select("high", "low", "common"))
 
     def described(pairs: DataFrame, key: str) -> DataFrame:
